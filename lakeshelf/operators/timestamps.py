@@ -43,27 +43,35 @@ def with_timestamps(df: DataFrame, entity: Entity, time_column: str, snapshot, s
     )
 
 
-def target_snapshots(targets: DataFrame, entity: Entity, target_ids: Sequence[str] | str,
+def target_snapshots(targets: DataFrame, entity: Entity, target_ids: Sequence[str] | str | None,
                      date_from, date_to, shift_by="-5d", time_column: str = "event_time",
-                     target_column: str = "target_id") -> DataFrame:
+                     target_column: str = "target_id", keep_target: bool = False) -> DataFrame:
     """Distinct ``(id, timestamp)`` snapshot times from labelled events.
 
-    Events count when their target id matches exactly and the date of their
-    event time lies in ``[date_from, date_to]`` (both days included).  The
-    snapshot is the event time moved by ``shift_by``; time of day is kept.
+    Events count when their target id matches exactly (any non-null id when
+    ``target_ids`` is None) and the date of their event time lies in
+    ``[date_from, date_to]`` (both days included).  The snapshot is the event
+    time moved by ``shift_by``; time of day is kept.  With ``keep_target`` the
+    target id stays in the key.
     """
-    wanted = [target_ids] if isinstance(target_ids, str) else list(target_ids)
     first = to_datetime(date_from).date()
     last = to_datetime(date_to).date()
     delta = parse_duration(shift_by) if isinstance(shift_by, str) else shift_by
     t = F.col(time_column)
+    target = F.col(target_column)
+    if target_ids is None:
+        chosen = target.isNotNull()
+    else:
+        chosen = target.isin([target_ids] if isinstance(target_ids, str) else list(target_ids))
+    keys = [F.col(entity.id_column), shift(t, delta).alias(entity.time_column)]
+    if keep_target:
+        keys.append(target)
     return (
         targets.where(
-            F.col(entity.id_column).isNotNull() & t.isNotNull()
-            & F.col(target_column).isin(wanted)
+            F.col(entity.id_column).isNotNull() & t.isNotNull() & chosen
             & (t >= time_literal(first)) & (t < time_literal(last + timedelta(days=1)))
         )
-        .select(F.col(entity.id_column), shift(t, delta).alias(entity.time_column))
+        .select(*keys)
         .distinct()
     )
 
@@ -89,7 +97,8 @@ def with_target_timestamps(df: DataFrame, snapshots: DataFrame, entity: Entity,
     rows = df.where(F.col(idc).isNotNull() & t.isNotNull()).withColumn("_day", F.to_date(t))
     joined = rows.join(snaps, [idc, "_day"], "inner")
     ts = F.col(tsc)
-    return joined.where((t >= ts - F.lit(span)) & (t < ts)).drop("_day")
+    kept = joined.where((t >= ts - F.lit(span)) & (t < ts))
+    return kept.select(*[c for c in df.columns if c != tsc], tsc)
 
 
 def expand_to_snapshots(df: DataFrame, entity: Entity, time_column: str, snapshots: Sequence,
