@@ -48,6 +48,7 @@ class Agg:
     cast: DataType | None = None
     rsd: float = 0.02
     accuracy: int = 10000
+    skip_nulls: bool = True
 
     def __post_init__(self):
         if self.kind not in _KINDS:
@@ -104,8 +105,9 @@ def set_of(template: str, column: str, windows=None) -> Agg:
     return Agg(template, "set", column, windows=windows)
 
 
-def latest_of(template: str, column: str, order_by: Sequence[str], windows=None) -> Agg:
-    return Agg(template, "latest", column, windows=windows, order_by=tuple(order_by))
+def latest_of(template: str, column: str, order_by: Sequence[str], windows=None, skip_nulls: bool = True) -> Agg:
+    """Value of the latest row by ``order_by``; with ``skip_nulls`` the latest row holding a value."""
+    return Agg(template, "latest", column, windows=windows, order_by=tuple(order_by), skip_nulls=skip_nulls)
 
 
 def approx_median_of(template: str, column: str, windows=None, accuracy: int = 10000) -> Agg:
@@ -188,6 +190,10 @@ def _mask(agg: Agg, window: TimeWindow) -> Column:
     return inside
 
 
+def _latest_mask(agg: Agg, mask: Column) -> Column:
+    return mask & _value(agg).isNotNull() if agg.skip_nulls else mask
+
+
 def _result_type(agg: Agg, frame: DataFrame) -> DataType | None:
     if agg.cast is not None:
         return agg.cast
@@ -227,7 +233,7 @@ def _single_level(agg: Agg, window: TimeWindow, frame: DataFrame) -> Column:
         expr = F.sort_array(F.collect_set(F.when(mask, _value(agg))))
     elif kind == "latest":
         ordered = F.struct(*[F.col(c) for c in agg.order_by], _value(agg).alias("value"))
-        expr = F.max(F.when(mask & _value(agg).isNotNull(), ordered)).getField("value")
+        expr = F.max(F.when(_latest_mask(agg, mask), ordered)).getField("value")
     else:
         expr = F.percentile_approx(F.when(mask, _value(agg)), 0.5, agg.accuracy)
     return _finish(agg, expr, frame).alias(agg.name(window))
@@ -286,7 +292,7 @@ def _two_level(frame: WindowedFrame, aggs: Sequence[Agg], distinct_column: str)
                                            F.sum(p + "_n").cast("double")).alias(name))
             elif kind == "latest":
                 ordered = F.struct(*[F.col(c) for c in agg.order_by], _value(agg).alias("value"))
-                partials.append(F.max(F.when(mask & _value(agg).isNotNull(), ordered)).alias(p))
+                partials.append(F.max(F.when(_latest_mask(agg, mask), ordered)).alias(p))
                 merges.append(F.max(p).getField("value").alias(name))
             else:
                 # The value was seen in the window when its latest masked time lies in it.

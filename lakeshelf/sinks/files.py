@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from lakeshelf.sources.files import CSV_OPTIONS, JSON_OPTIONS, require_delta
 
@@ -111,3 +113,18 @@ def delta_write_ignore(df, path, partition_by=None, options=None):
 
 def delta_write_errorifexists(df, path, partition_by=None, options=None):
     write_delta(df, path, "errorifexists", partition_by, options)
+
+
+SNAPSHOT_DATE = "snapshot_date"
+
+
+def write_by_snapshot_date(df: DataFrame, path: str, time_column: str = "timestamp") -> None:
+    """Write a feature group as Parquet with one folder per snapshot date, replacing the folder."""
+    dated = df.withColumn(SNAPSHOT_DATE, F.to_date(F.col(time_column)))
+    write_parquet(dated, path, "overwrite", partition_by=[SNAPSHOT_DATE])
+
+
+def read_by_snapshot_date(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a folder written by :func:`write_by_snapshot_date` with the group's schema."""
+    full = StructType(schema.fields + [StructField(SNAPSHOT_DATE, DateType())])
+    return spark.read.schema(full).parquet(path).select(*schema.names)

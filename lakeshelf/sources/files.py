@@ -59,6 +59,17 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
+def union_schema(*schemas: StructType) -> StructType:
+    """Fields of all schemas in order of first appearance; a name must keep one type."""
+    fields: dict = {}
+    for schema in schemas:
+        for f in schema.fields:
+            if f.name in fields and fields[f.name].dataType != f.dataType:
+                raise ValueError(f"column {f.name} has two types: {fields[f.name].dataType} and {f.dataType}")
+            fields.setdefault(f.name, f)
+    return StructType(list(fields.values()))
+
+
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan the Parquet table ``name`` kept as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
