@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 from lakeshelf.config import Entity, TimeWindow, time_windows
-from lakeshelf.functions.time import in_window, time_literal, widest, window_column
+from lakeshelf.functions.time import time_literal, widest, window_column
 
 _KINDS = ("count", "sum", "mean", "min", "max", "distinct", "approx_distinct", "set", "latest", "approx_median")
 
@@ -46,7 +46,7 @@ class Agg:
     windows: tuple[str, ...] | None = None
     order_by: tuple[str, ...] = ()
     cast: DataType | None = None
-    rsd: float = 0.02
+    lg_k: int = 12
     accuracy: int = 10000
     skip_nulls: bool = True
 
@@ -97,8 +97,13 @@ def distinct_count_of(template: str, column: str, windows=None) -> Agg:
     return Agg(template, "distinct", column, windows=windows)
 
 
-def approx_distinct_count_of(template: str, column: str, windows=None, rsd: float = 0.02) -> Agg:
-    return Agg(template, "approx_distinct", column, windows=windows, rsd=rsd)
+def approx_distinct_count_of(template: str, column: str, windows=None, lg_k: int = 12) -> Agg:
+    """Distinct count from a mergeable HLL sketch of ``2**lg_k`` slots (about 1.6% error at 12).
+
+    Small counts are kept as exact hash coupons, so they come out exact; the
+    sketch size per key is bounded however many values a hot key has.
+    """
+    return Agg(template, "approx_distinct", column, windows=windows, lg_k=lg_k)
 
 
 def set_of(template: str, column: str, windows=None) -> Agg:
@@ -168,12 +173,13 @@ def make_windowed(df: DataFrame, entity: Entity, time_column: str, windows=("14d
     else:
         ts = F.col(entity.time_column)
     t = F.col(time_column)
-    flags = {window_column(w): in_window(t, ts, w) for w in bound}
     wide = widest(bound)
     kept = df.where(
         F.col(entity.id_column).isNotNull() & t.isNotNull()
         & (t >= ts - F.lit(wide.length)) & (t < ts)
     )
+    # Kept rows have a time before the snapshot, so each window only needs its lower bound.
+    flags = {window_column(w): t >= ts - F.lit(w.length) for w in bound}
     return WindowedFrame(kept.withColumns(flags), entity, time_column, bound, snapshot)
 
 
@@ -228,7 +234,7 @@ def _single_level(agg: Agg, window: TimeWindow, frame: DataFrame) -> Column:
     elif kind == "distinct":
         expr = F.count_distinct(F.when(mask, _value(agg)))
     elif kind == "approx_distinct":
-        expr = F.approx_count_distinct(F.when(mask, _value(agg)), agg.rsd)
+        expr = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.when(mask, _value(agg)), agg.lg_k)), F.lit(0))
     elif kind == "set":
         expr = F.sort_array(F.collect_set(F.when(mask, _value(agg))))
     elif kind == "latest":

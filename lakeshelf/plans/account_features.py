@@ -178,7 +178,7 @@ GROUP BY account_id
 def approx_distinct_merchants(spark: SparkSession, data_dir: str, snapshot=RUN_DATE) -> DataFrame:
     """HyperLogLog estimate of distinct merchants per window, bounded memory per account."""
     return windowed(transactions(spark, data_dir), snapshot).time_windowed(
-        approx_distinct_count_of("approx_merchants_{time_window}", "merchant_id", rsd=0.02))
+        approx_distinct_count_of("approx_merchants_{time_window}", "merchant_id", lg_k=12))
 
 
 # declined_spend_windows --------------------------------------------------------------------
