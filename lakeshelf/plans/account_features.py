@@ -455,3 +455,67 @@ WHERE merchant_id IS NOT NULL
   AND txn_time >= TIMESTAMP '2021-10-03 00:00:00' AND txn_time < TIMESTAMP '2022-01-01 00:00:00'
 GROUP BY merchant_id
 """
+
+
+# Catalogued features without a dedicated job elsewhere ------------------------------------------
+
+def _ratio_columns(features: DataFrame, pairs) -> DataFrame:
+    """Replace (numerator, denominator) count columns by their ratio; null when the denominator is 0."""
+    keep = [c for c in features.columns if not any(c in p[1:] for p in pairs)]
+    ratios = [F.try_divide(F.col(num).cast("double"), F.col(den).cast("double")).alias(name)
+              for name, num, den in pairs]
+    return features.select(*keep, *ratios)
+
+
+def decline_rates(spark: SparkSession, data_dir: str, snapshot=RUN_DATE) -> DataFrame:
+    """Share of declined transactions per window (the catalog's ``decline_rate_{time_window}``)."""
+    counts = windowed(transactions(spark, data_dir), snapshot).time_windowed(
+        count_rows("_declined_{time_window}", condition=_declined), count_rows("_all_{time_window}"))
+    return _ratio_columns(counts, [(f"decline_rate_{w}", f"_declined_{w}", f"_all_{w}") for w in WINDOWS])
+
+
+DECLINE_RATES_SQL = """
+SELECT account_id, TIMESTAMP '2022-01-01 00:00:00' AS "timestamp",
+  count(*) FILTER (WHERE status = 'declined' AND txn_time >= TIMESTAMP '2021-12-18 00:00:00')
+    / nullif(count(*) FILTER (WHERE txn_time >= TIMESTAMP '2021-12-18 00:00:00'), 0) AS decline_rate_14d,
+  count(*) FILTER (WHERE status = 'declined' AND txn_time >= TIMESTAMP '2021-12-02 00:00:00')
+    / nullif(count(*) FILTER (WHERE txn_time >= TIMESTAMP '2021-12-02 00:00:00'), 0) AS decline_rate_30d,
+  count(*) FILTER (WHERE status = 'declined') / count(*) AS decline_rate_90d
+FROM card_transactions
+WHERE account_id IS NOT NULL
+  AND txn_time >= TIMESTAMP '2021-10-03 00:00:00' AND txn_time < TIMESTAMP '2022-01-01 00:00:00'
+GROUP BY account_id
+"""
+
+
+def _at_night():
+    hour = F.hour("txn_time")
+    return (hour >= 22) | (hour < 6)
+
+
+def night_share(spark: SparkSession, data_dir: str, snapshot=RUN_DATE) -> DataFrame:
+    """Share of the last 30 days' transactions made between 22:00 and 06:00 (``night_share_30d``)."""
+    counts = windowed(transactions(spark, data_dir), snapshot, ("30d",)).time_windowed(
+        count_rows("_night_{time_window}", condition=_at_night), count_rows("_all_{time_window}"))
+    return _ratio_columns(counts, [("night_share_30d", "_night_30d", "_all_30d")])
+
+
+NIGHT_SHARE_SQL = """
+SELECT account_id, TIMESTAMP '2022-01-01 00:00:00' AS "timestamp",
+  count(*) FILTER (WHERE hour(txn_time) >= 22 OR hour(txn_time) < 6) / count(*) AS night_share_30d
+FROM card_transactions
+WHERE account_id IS NOT NULL
+  AND txn_time >= TIMESTAMP '2021-12-02 00:00:00' AND txn_time < TIMESTAMP '2022-01-01 00:00:00'
+GROUP BY account_id
+"""
+
+
+def merchant_median_amounts(spark: SparkSession, data_dir: str, snapshot=RUN_DATE) -> DataFrame:
+    """Approximate median amount per merchant and window (the merchant ``median_amount_{time_window}``).
+
+    Rows with a null amount are left out; a merchant gets a row when it has an
+    amount in the widest window.
+    """
+    tx = transactions(spark, data_dir).where(F.col("amount").isNotNull())
+    return windowed(tx, snapshot, entity=MERCHANT).time_windowed(
+        approx_median_of("median_amount_{time_window}", "amount", accuracy=10000))

@@ -49,3 +49,25 @@ def test_approx_median_is_an_amount_within_rank_error(spark):
         slack = max(1, n // 100)
         allowed = set(values[max(0, target - 1 - slack): min(n, target + slack)])
         assert got[account] in allowed, account
+
+
+def test_merchant_medians_are_amounts_within_rank_error(spark):
+    rows = af.transactions(spark, data_dir("sf0.01")).select("merchant_id", "txn_time", "amount").collect()
+    per_window = defaultdict(lambda: defaultdict(list))
+    for r in rows:
+        if r.merchant_id is None or r.txn_time is None or r.amount is None:
+            continue
+        for w in (14, 30, 90):
+            if T - timedelta(days=w) <= r.txn_time < T:
+                per_window[r.merchant_id][w].append(r.amount)
+    got = {r.merchant_id: r for r in af.merchant_median_amounts(spark, data_dir("sf0.01")).collect()}
+    assert set(got) == {m for m, ws in per_window.items() if ws[90]}
+    for merchant, windows in per_window.items():
+        for w in (14, 30, 90):
+            values = sorted(windows[w])
+            estimate = got[merchant][f"median_amount_{w}d"] if merchant in got else None
+            if not values:
+                assert estimate is None
+                continue
+            n, target, slack = len(values), math.ceil(len(values) / 2), max(1, len(values) // 100)
+            assert estimate in set(values[max(0, target - 1 - slack): min(n, target + slack)])

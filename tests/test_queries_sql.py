@@ -25,6 +25,8 @@ PAIRS = [
     (af.late_restatements, af.LATE_RESTATEMENTS_SQL),
     (af.activity_for_all_accounts, af.ACTIVITY_FOR_ALL_ACCOUNTS_SQL),
     (af.merchant_activity, af.MERCHANT_ACTIVITY_SQL),
+    (af.decline_rates, af.DECLINE_RATES_SQL),
+    (af.night_share, af.NIGHT_SHARE_SQL),
     (hi.rolling_daily_activity, hi.ROLLING_DAILY_ACTIVITY_SQL),
     (hi.monthly_history, hi.MONTHLY_HISTORY_SQL),
     (hi.activity_and_targets, hi.ACTIVITY_AND_TARGETS_SQL),
