@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeshelf.config import Entity
-from lakeshelf.session import list_children, path_exists, read_text, write_text
+from lakeshelf.session import list_children, materialize, path_exists, read_text, write_text
 
 PARTITION = "snapshot_month"
 SCHEMA_DIR = "_schema"
@@ -43,14 +43,19 @@ class DuplicateKeyError(ValueError):
     """Incoming rows repeat or leave empty a store key."""
 
 
-def check_keys(df: DataFrame, key: Sequence[str], what: str = "incoming rows") -> None:
-    """Raise before any write when key columns hold nulls or repeat."""
+def check_keys(df: DataFrame, key: Sequence[str], what: str = "incoming rows", extra=()) -> list:
+    """Raise before any write when key columns hold nulls or repeat.
+
+    ``extra`` aggregates are computed in the same pass; their values are returned.
+    """
     stats = df.agg(
         F.count_if(any_null(key)).alias("nulls"),
         (F.count(F.lit(1)) - F.count_distinct(F.struct(*key))).alias("repeats"),
+        *extra,
     ).first()
     if stats.nulls or stats.repeats:
         raise DuplicateKeyError(f"{what}: {stats.nulls} null and {stats.repeats} repeated keys {list(key)}")
+    return list(stats)[2:]
 
 
 class FeatureStore:
@@ -116,28 +121,36 @@ class FeatureStore:
             .parquet(self.data_path)
         )
 
-    def create(self, df: DataFrame) -> None:
+    def create(self, df: DataFrame, materialized: bool = False) -> None:
         """Create the store from ``df`` (its first load); an existing store is refused."""
         if self.exists():
             raise FileExistsError(f"feature store at {self.path} already exists")
         key = self.entity.key
+        if not materialized:
+            df = materialize(df)
         check_keys(df, key, "initial rows")
         ordered = df.select(*key, *[c for c in df.columns if c not in key])
         self._write_months(ordered)
         self._record_schema(_nullable(ordered.schema))
 
-    def merge(self, updates: DataFrame) -> None:
+    def merge(self, updates: DataFrame, materialized: bool = False) -> None:
         """Merge feature values by key, adding new columns.
 
         Where a key is incoming, its columns take the incoming values, even
         null; other columns keep stored values (null for new keys).  Stored
         keys not incoming keep all values and read new columns as null.
         Merging the same rows again changes nothing.
+
+        The updates are computed once (``materialized`` says they already are,
+        for example when read from stored results); keys are checked and the
+        touched months listed in the same pass.
         """
         key = self.entity.key
-        check_keys(updates, key)
+        if not materialized:
+            updates = materialize(updates)
+        (months,) = check_keys(updates, key, extra=[F.collect_set(self._month()).alias("months")])
         if not self.exists():
-            self.create(updates)
+            self.create(updates, materialized=True)
             return
         stored_schema = self.schema()
         stored_names = [f.name for f in stored_schema.fields]
@@ -149,7 +162,6 @@ class FeatureStore:
                                 f"store but {f.dataType.simpleString()} in the update")
         new_schema = StructType(stored_schema.fields + [StructField(f.name, f.dataType, True) for f in added])
 
-        months = [r[0] for r in updates.select(self._month()).distinct().collect()]
         stored = self._read_partitioned().where(F.col(PARTITION).isin(months)).drop(PARTITION)
         left = stored.withColumn("_stored", F.lit(True))
         right = updates.select(*key, *[F.col(c).alias(f"_new_{c}") for c in incoming]).withColumn("_in", F.lit(True))

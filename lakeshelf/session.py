@@ -62,6 +62,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def materialize(df):
+    """Compute a frame once into the shared checkpoint folder and cut its lineage.
+
+    Used before a frame is both checked and written, so the plan behind it
+    runs once; the checkpoint is reliable, so a lost executor does not force a
+    recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run."""
     return f"{shared_dir(spark)}/lakeshelf-work/{name}-{uuid.uuid4().hex[:12]}"

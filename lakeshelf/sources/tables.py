@@ -24,7 +24,7 @@ from pyspark.sql.types import StructField, StructType
 
 from lakeshelf.config import Settings
 from lakeshelf.operators.store import any_null
-from lakeshelf.session import list_children, path_exists, read_text, write_text
+from lakeshelf.session import list_children, materialize, path_exists, read_text, write_text
 
 VERSIONS = "_versions"
 SCHEMA_FILE = "_schema.json"
@@ -194,7 +194,7 @@ class CatalogTables:
 
     def append(self, df: DataFrame, identifier: str, schema: TableSchema) -> None:
         """Add rows; the table is created on first use.  The frame must match the schema."""
-        rows = schema.validate(df)
+        rows = schema.validate(materialize(schema.conform(df)))
         location = self.current_location(identifier)
         if location is None:
             self._new_version(identifier, rows, schema)
@@ -208,7 +208,7 @@ class CatalogTables:
 
     def overwrite(self, df: DataFrame, identifier: str, schema: TableSchema) -> None:
         """Replace all rows, keeping the table's name and path."""
-        rows = schema.validate(df)
+        rows = schema.validate(materialize(schema.conform(df)))
         self._new_version(identifier, rows, schema)
 
     def upsert(self, df: DataFrame, identifier: str, schema: TableSchema) -> None:
@@ -220,17 +220,26 @@ class CatalogTables:
         """
         if not schema.primary_key:
             raise ValueError("upsert needs a declared primary key")
-        incoming = schema.validate(df)
         key = list(schema.primary_key)
-        stats = incoming.agg(
-            F.count_if(any_null(key)).alias("null_keys"),
-            (F.count(F.lit(1)) - F.count_distinct(F.struct(*key))).alias("duplicate_keys"),
-        ).first()
-        if stats.null_keys or stats.duplicate_keys:
-            raise ConstraintError(
-                f"upsert into {self.name(identifier)} refused: {stats.null_keys} null and "
-                f"{stats.duplicate_keys} duplicate incoming keys"
-            )
+        required = {f.name for f in schema.fields.fields if not f.nullable}
+        conformed = materialize(schema.conform(df))
+        if set(key) <= required:
+            # Declared non-null keys: validation already counts null and repeated keys.
+            try:
+                incoming = schema.validate(conformed)
+            except ConstraintError as exc:
+                raise ConstraintError(f"upsert into {self.name(identifier)} refused: {exc}") from exc
+        else:
+            incoming = schema.validate(conformed)
+            stats = incoming.agg(
+                F.count_if(any_null(key)).alias("null_keys"),
+                (F.count(F.lit(1)) - F.count_distinct(F.struct(*key))).alias("duplicate_keys"),
+            ).first()
+            if stats.null_keys or stats.duplicate_keys:
+                raise ConstraintError(
+                    f"upsert into {self.name(identifier)} refused: {stats.null_keys} null and "
+                    f"{stats.duplicate_keys} duplicate incoming keys"
+                )
         if not self.exists(identifier):
             self._new_version(identifier, incoming, schema)
             return
