@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lakeshelf.config import Entity
+from lakeshelf.config import Entity, to_datetime
+from lakeshelf.functions.time import time_literal
 from lakeshelf.session import list_children, materialize, path_exists, read_text, write_text
 
 PARTITION = "snapshot_month"
@@ -58,13 +59,25 @@ def check_keys(df: DataFrame, key: Sequence[str], what: str = "incoming rows", e
     return list(stats)[2:]
 
 
+_GRANULARITY = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
+
+
 class FeatureStore:
-    """Feature table of one entity at ``path``."""
+    """Feature table of one entity at ``path``.
 
-    def __init__(self, spark: SparkSession, path: str, entity: Entity):
+    ``granularity`` sets the partition size: ``month`` (the default) keeps
+    few folders when target runs add snapshots at arbitrary times; ``day``
+    makes a daily merge rewrite only its own day.  A store keeps the
+    granularity it was created with.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, entity: Entity, granularity: str = "month"):
+        if granularity not in _GRANULARITY:
+            raise ValueError(f"granularity must be one of {sorted(_GRANULARITY)}")
         self.spark = spark
         self.path = path.rstrip("/")
         self.entity = entity
+        self.granularity = granularity
 
     @property
     def data_path(self) -> str:
@@ -107,10 +120,17 @@ class FeatureStore:
         """All stored rows under the recorded column list."""
         return self._read_partitioned().drop(PARTITION)
 
+    def read_at(self, snapshot) -> DataFrame:
+        """Rows of one snapshot time, reading only that snapshot's partition."""
+        moment = to_datetime(snapshot)
+        folder = moment.strftime("%Y-%m" if self.granularity == "month" else "%Y-%m-%d")
+        rows = self._read_partitioned().where(F.col(PARTITION) == folder).drop(PARTITION)
+        return rows.where(F.col(self.entity.time_column) == time_literal(moment))
+
     # Writes --------------------------------------------------------------------------
 
     def _month(self) -> F.Column:
-        return F.date_format(F.col(self.entity.time_column), "yyyy-MM")
+        return F.date_format(F.col(self.entity.time_column), _GRANULARITY[self.granularity])
 
     def _write_months(self, df: DataFrame) -> None:
         (
