@@ -2,7 +2,7 @@
 
 Layout under the store path::
 
-    data/snapshot_month=YYYY-MM/part-*.parquet   rows, partitioned by snapshot month
+    data/snapshot_part=YYYY-MM/part-*.parquet    rows, partitioned by snapshot month (or day)
     _schema/00000001.json, 00000002.json, ...      column list; the newest file rules
 
 Merging new feature values rewrites only the months the incoming rows touch,
@@ -28,7 +28,7 @@ from lakeshelf.config import Entity, to_datetime
 from lakeshelf.functions.time import time_literal
 from lakeshelf.session import list_children, materialize, path_exists, read_text, write_text
 
-PARTITION = "snapshot_month"
+PARTITION = "snapshot_part"
 SCHEMA_DIR = "_schema"
 
 

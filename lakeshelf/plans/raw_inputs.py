@@ -8,9 +8,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from lakeshelf.functions.joins import join_dimension
 from lakeshelf.operators.pipeline import data_frame_loader, transformation
-from lakeshelf.operators.quality import TRANSACTION_RULES, json_string_field, latest_versions, split_by_rules
+from lakeshelf.operators.quality import (
+    TRANSACTION_RULES, first_failed_rule, json_string_field, latest_versions, split_by_rules,
+)
 from lakeshelf.functions.time import time_literal
 from lakeshelf.sources.files import read_source
+from lakeshelf.session import materialize
 from lakeshelf.sources.tables import TableSchema
 
 
@@ -182,3 +185,13 @@ SELECT DISTINCT e.account_id, e.event_time AS "timestamp", e.target_id
 FROM target_events e JOIN target_types t ON t.target_id = e.target_id
 WHERE e.account_id IS NOT NULL AND e.event_time IS NOT NULL
 """
+
+
+def validate_into(spark: SparkSession, raw: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Write passing transactions to the clean table and the rest, with a reason, to quarantine.
+
+    Both tables come from one evaluation of the rules, materialised once.
+    """
+    tagged = materialize(raw.withColumn("reason", first_failed_rule(TRANSACTION_RULES)))
+    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(clean_path)
+    tagged.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)

@@ -115,3 +115,34 @@ def test_delta_without_connector_fails_clearly(spark, work_dir):
         sinks.delta_append(_rows(spark, [(1,)], "k long"), f"{work_dir}/delta")
     from lakeshelf.session import path_exists
     assert not path_exists(spark, f"{work_dir}/delta")
+
+
+def test_backfill_rerun_replaces_only_its_month(spark, work_dir):
+    from decimal import Decimal
+
+    from lakeshelf.config import ACCOUNT
+    from lakeshelf.plans.history import backfill
+    tx_schema = "txn_id long, account_id long, txn_time timestamp_ntz, amount decimal(18,2)"
+    rows = [(1, 1, datetime(2021, 1, 20), Decimal(5)), (2, 1, datetime(2021, 2, 20), Decimal(7)),
+            (3, 2, datetime(2021, 2, 25), None), (4, None, datetime(2021, 2, 25), Decimal(1))]
+    store = FeatureStore(spark, f"{work_dir}/history", ACCOUNT)
+    months = [datetime(2021, 2, 1), datetime(2021, 3, 1)]
+    backfill(spark, spark.createDataFrame(rows, tx_schema), store, months)
+    before = sorted(map(tuple, store.read().collect()))
+    assert before == [(1, datetime(2021, 2, 1), 1, Decimal(5)), (1, datetime(2021, 3, 1), 1, Decimal(7)),
+                      (2, datetime(2021, 3, 1), 1, Decimal(0))]
+    # Late rows arrive; only March is rerun, so February keeps its stored values.
+    late = rows + [(5, 1, datetime(2021, 2, 27), Decimal(3)), (6, 3, datetime(2021, 1, 25), Decimal(4))]
+    backfill(spark, spark.createDataFrame(late, tx_schema), store, [datetime(2021, 3, 1)])
+    after = sorted(map(tuple, store.read().collect()))
+    assert after == [(1, datetime(2021, 2, 1), 1, Decimal(5)), (1, datetime(2021, 3, 1), 2, Decimal(10)),
+                     (2, datetime(2021, 3, 1), 1, Decimal(0))]
+
+
+def test_day_partitioned_store_reads_one_snapshot(spark, work_dir):
+    store = FeatureStore(spark, f"{work_dir}/daily", ENTITY, granularity="day")
+    store.create(_rows(spark, [("a", T, 1), ("a", datetime(2021, 12, 31), 2), ("b", T, 3)],
+                       "id string, timestamp timestamp_ntz, f long"))
+    assert sorted(map(tuple, store.read_at(T).collect())) == [("a", T, 1), ("b", T, 3)]
+    from lakeshelf.session import list_children
+    assert list_children(spark, f"{work_dir}/daily/data")[:2] == ["snapshot_part=2021-12-31", "snapshot_part=2022-01-01"]
