@@ -38,12 +38,6 @@ def shift(column: Column, by: timedelta) -> Column:
     return column + F.lit(by)
 
 
-def in_window(time_col: Column, snapshot: Column, window: TimeWindow) -> Column:
-    """True when ``snapshot - window <= time < snapshot``; null times give false."""
-    inside = (time_col >= snapshot - F.lit(window.length)) & (time_col < snapshot)
-    return F.coalesce(inside, F.lit(False))
-
-
 def window_column(window: TimeWindow) -> str:
     """Name of the boolean column marking membership of ``window``."""
     return f"in_{window.label}"

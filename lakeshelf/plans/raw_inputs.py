@@ -71,6 +71,15 @@ def transactions_with_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return device_loader(data_dir)(spark)
 
 
+TRANSACTIONS_WITH_DEVICE_SQL = """
+SELECT txn_id, account_id, txn_time,
+  CASE WHEN json_valid(attributes) AND json_type(attributes) = 'OBJECT'
+            AND json_type(attributes, '$.device') = 'VARCHAR'
+       THEN json_extract_string(attributes, '$.device') END AS device
+FROM card_transactions
+"""
+
+
 # table_schema ---------------------------------------------------------------------------------
 
 TARGET_EVENT_SCHEMA = TableSchema(

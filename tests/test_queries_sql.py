@@ -40,6 +40,7 @@ PAIRS = [
     (tr.stored_features_as_of, tr.STORED_FEATURES_AS_OF_SQL),
     (ri.quarantined_transactions, ri.QUARANTINED_TRANSACTIONS_SQL),
     (ri.current_transactions, ri.CURRENT_TRANSACTIONS_SQL),
+    (ri.transactions_with_device, ri.TRANSACTIONS_WITH_DEVICE_SQL),
     (ri.target_event_violations, ri.TARGET_EVENT_VIOLATIONS_SQL),
     (ri.accounts_with_2021_activity, ri.ACCOUNTS_WITH_2021_ACTIVITY_SQL),
     (ri.valid_targets, ri.VALID_TARGETS_SQL),
