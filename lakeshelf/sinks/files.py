@@ -121,7 +121,8 @@ SNAPSHOT_DATE = "snapshot_date"
 def write_by_snapshot_date(df: DataFrame, path: str, time_column: str = "timestamp") -> None:
     """Write a feature group as Parquet with one folder per snapshot date, replacing the folder."""
     dated = df.withColumn(SNAPSHOT_DATE, F.to_date(F.col(time_column)))
-    write_parquet(dated, path, "overwrite", partition_by=[SNAPSHOT_DATE])
+    write_parquet(dated, path, "overwrite", partition_by=[SNAPSHOT_DATE],
+                  options={"partitionOverwriteMode": "static"})
 
 
 def read_by_snapshot_date(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
