@@ -12,9 +12,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshelf.config import ACCOUNT
+from lakeshelf.config import ACCOUNT, parse_duration
 from lakeshelf.functions.joins import join_dimension
 from lakeshelf.operators.fill import fillna_with, fills_from_catalog
+from lakeshelf.operators.prefix import supports as prefix_supports
+from lakeshelf.operators.prefix import windowed_sums_at
 from lakeshelf.operators.store_reads import asof_rows, latest_rows
 from lakeshelf.operators.timestamps import target_snapshots, with_target_timestamps
 from lakeshelf.operators.windowed import make_windowed
@@ -63,10 +65,22 @@ WHERE c.txn_time >= s.ts - INTERVAL 90 DAY AND c.txn_time < s.ts
 """
 
 
+def features_at_snapshots(tx: DataFrame, snapshots: DataFrame, aggs, windows=WINDOWS) -> DataFrame:
+    """Windowed features at per-account snapshot times.
+
+    Counts and sums come from prefix sums (no snapshot-row pairs, whatever the
+    number of snapshots of a hot account); other aggregates pair each snapshot
+    with its rows through the day-bucketed range join.
+    """
+    if prefix_supports(aggs):
+        return windowed_sums_at(tx, snapshots, ACCOUNT, TIME, windows, aggs)
+    paired = with_target_timestamps(tx, snapshots, ACCOUNT, TIME, max(windows, key=lambda w: parse_duration(w)))
+    return make_windowed(paired, ACCOUNT, TIME, windows).time_windowed(*aggs)
+
+
 def target_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity features at each churn snapshot, each from its own 90-day history."""
-    paired = transactions_at_target_times(spark, data_dir)
-    features = make_windowed(paired, ACCOUNT, TIME, WINDOWS).time_windowed(*ACTIVITY)
+    features = features_at_snapshots(transactions(spark, data_dir), churn_snapshots(spark, data_dir), ACTIVITY)
     return fillna_with(features, {c: "0" for c in spend_columns()})
 
 

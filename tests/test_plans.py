@@ -58,3 +58,10 @@ def test_newest_rows_reduce_map_side_without_a_window(spark):
     plan = _plan(tr.newest_stored_features(spark, data_dir()))
     assert _nodes(plan, "Window") == 0
     assert "partial_max_by" in plan and _nodes(plan, "Exchange") == 1
+
+
+def test_target_counts_and_sums_form_no_pairs(spark):
+    plan = _plan(tr.target_activity(spark, data_dir()))
+    assert "_day" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert _nodes(plan, "Window") >= 2

@@ -111,3 +111,45 @@ def test_latest_rows_take_whole_rows(spark):
     assert got == [("a", d(2021, 2, 1), None, "y"), ("b", d(2021, 1, 5), 3, None)]
     as_of = sorted(map(tuple, latest_rows(store, ENTITY, "2021-01-10").collect()))
     assert as_of == [("a", d(2021, 1, 1), 1, "x"), ("b", d(2021, 1, 5), 3, None)]
+
+
+def test_prefix_sums_match_brute_force(spark):
+    from lakeshelf.operators.prefix import windowed_sums_at
+    from pyspark.sql import functions as F
+    rng = random.Random(5)
+    start = d(2021, 1, 1)
+    tx = []
+    for i in range(600):
+        key = "hot" if rng.random() < 0.5 else f"k{rng.randint(0, 6)}"
+        # Half of the times fall exactly on an hour, so rows land on bucket and window bounds.
+        minutes = rng.randint(0, 200 * 1440)
+        at = start + timedelta(minutes=minutes - minutes % 60 if rng.random() < 0.5 else minutes)
+        amount = None if rng.random() < 0.2 else Decimal(rng.randint(-50, 500)) / 10
+        tx.append((key, at, amount, rng.choice(["declined", "approved"])))
+    tx += [("hot", None, Decimal(1), "approved"), (None, start, Decimal(1), "approved")]
+    snaps = {("hot", start + timedelta(hours=rng.randint(0, 210 * 24))) for _ in range(60)}
+    snaps |= {(f"k{rng.randint(0, 8)}", start + timedelta(minutes=rng.randint(0, 210 * 1440))) for _ in range(40)}
+    snaps |= {(k, t + timedelta(days=14)) for (k, t, _, _) in tx[:20] if k and t}
+    schema = "id string, txn_time timestamp_ntz, amount decimal(18,2), status string"
+    aggs = [count_rows("n_{time_window}"), sum_of("s_{time_window}", "amount"),
+            count_rows("dn_{time_window}", condition=lambda: F.col("status") == "declined"),
+            sum_of("ds_{time_window}", "amount", condition=lambda: F.col("status") == "declined")]
+    got = windowed_sums_at(spark.createDataFrame(tx, schema),
+                           spark.createDataFrame(sorted(snaps), "id string, timestamp timestamp_ntz"),
+                           ENTITY, "txn_time", ("14d", "30d"), aggs)
+    expected = {}
+    for key, ts in snaps:
+        inside = {w: [r for r in tx if r[0] == key and r[1] is not None and ts - timedelta(days=w) <= r[1] < ts]
+                  for w in (14, 30)}
+        if not inside[30]:
+            continue
+
+        def total(rows):
+            values = [r[2] for r in rows if r[2] is not None]
+            return sum(values) if values else None
+
+        declined = {w: [r for r in inside[w] if r[3] == "declined"] for w in (14, 30)}
+        expected[(key, ts)] = (len(inside[14]), len(inside[30]), total(inside[14]), total(inside[30]),
+                               len(declined[14]), len(declined[30]), total(declined[14]), total(declined[30]))
+    rows = {(r.id, r.timestamp): tuple(r)[2:] for r in got.collect()}
+    assert rows == expected
