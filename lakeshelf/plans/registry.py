@@ -28,13 +28,13 @@ class FeatureRegistry:
     def exists(self) -> bool:
         return self.tables.exists(self.identifier)
 
-    def create(self, initial: DataFrame | None = None) -> None:
+    def create(self, initial: DataFrame | None = None, materialized: bool = False) -> None:
         """Create the catalog, optionally from existing rows (repeated rows once)."""
         if initial is None:
             self.tables.create(self.identifier, CATALOG_SCHEMA, if_not_exists=True)
             return
         rows = initial.select(*CATALOG_SCHEMA.names).dropDuplicates(["entity", "feature"])
-        self.tables.overwrite(rows, self.identifier, CATALOG_SCHEMA)
+        self.tables.overwrite(rows, self.identifier, CATALOG_SCHEMA, materialized=materialized)
 
     def read(self) -> DataFrame:
         return self.tables.read(self.identifier)
@@ -48,7 +48,8 @@ class FeatureRegistry:
         rows = self.declared_rows(entity, groups, registered_at)
         if not self.exists():
             self.create()
-        self.tables.upsert(rows, self.identifier, CATALOG_SCHEMA)
+        # Declared rows are local data, cheap to evaluate again.
+        self.tables.upsert(rows, self.identifier, CATALOG_SCHEMA, materialized=True)
 
     def search(self, **filters) -> DataFrame:
         return get_metadata(self.read(), **filters)

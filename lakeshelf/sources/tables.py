@@ -192,9 +192,13 @@ class CatalogTables:
         empty = self.spark.createDataFrame([], schema.fields)
         self._new_version(identifier, empty, schema)
 
-    def append(self, df: DataFrame, identifier: str, schema: TableSchema) -> None:
-        """Add rows; the table is created on first use.  The frame must match the schema."""
-        rows = schema.validate(materialize(schema.conform(df)))
+    def append(self, df: DataFrame, identifier: str, schema: TableSchema, materialized: bool = False) -> None:
+        """Add rows; the table is created on first use.  The frame must match the schema.
+
+        The rows are computed once before they are checked and written, unless
+        ``materialized`` says they are cheap to read again (files, local rows).
+        """
+        rows = schema.validate(_once(schema.conform(df), materialized))
         location = self.current_location(identifier)
         if location is None:
             self._new_version(identifier, rows, schema)
@@ -206,12 +210,12 @@ class CatalogTables:
         self._register(identifier, location, schema.fields)
         self.spark.catalog.refreshByPath(location)
 
-    def overwrite(self, df: DataFrame, identifier: str, schema: TableSchema) -> None:
+    def overwrite(self, df: DataFrame, identifier: str, schema: TableSchema, materialized: bool = False) -> None:
         """Replace all rows, keeping the table's name and path."""
-        rows = schema.validate(materialize(schema.conform(df)))
+        rows = schema.validate(_once(schema.conform(df), materialized))
         self._new_version(identifier, rows, schema)
 
-    def upsert(self, df: DataFrame, identifier: str, schema: TableSchema) -> None:
+    def upsert(self, df: DataFrame, identifier: str, schema: TableSchema, materialized: bool = False) -> None:
         """Replace rows whose primary key matches, insert the rest.
 
         Incoming keys must be non-null and unique; this is checked before any
@@ -222,7 +226,7 @@ class CatalogTables:
             raise ValueError("upsert needs a declared primary key")
         key = list(schema.primary_key)
         required = {f.name for f in schema.fields.fields if not f.nullable}
-        conformed = materialize(schema.conform(df))
+        conformed = _once(schema.conform(df), materialized)
         if set(key) <= required:
             # Declared non-null keys: validation already counts null and repeated keys.
             try:
@@ -288,6 +292,10 @@ def table_upsert(spark: SparkSession, settings: Settings, df: DataFrame, identif
     CatalogTables(spark, settings).upsert(df, identifier, schema)
 
 
+def _once(df: DataFrame, materialized: bool) -> DataFrame:
+    return df if materialized else materialize(df)
+
+
 def _bare(location: str) -> str:
     """A location without its scheme and trailing slash, for comparisons."""
     text = location.rstrip("/")
