@@ -71,3 +71,19 @@ def test_build_registers_features(spark, work_dir):
     assert {"txn_count_14d", "txn_count_90d", "channel_set_90d", "declined_spend_30d"} <= names
     found = registry.search(entity="account", categories=["risk"], time_windows_=["90d"])
     assert [r.feature for r in found.collect()] == ["declined_spend_90d"]
+
+
+def test_daily_command_line_resumes_and_reruns(spark, work_dir, tmp_path):
+    from lakeshelf.plans.daily import main
+    tx_path, map_path = f"{work_dir}/tx", f"{work_dir}/map"
+    _tx(spark).write.parquet(tx_path)
+    spark.createDataFrame([("activity", "Behaviour", "Card usage")],
+                          "category string, export_category string, subcategory string").write.parquet(map_path)
+    args = ["--env", "test", "--run-date", "2022-01-01", "--base-path", f"{work_dir}/lake",
+            "--transactions", tx_path, "--category-map", map_path]
+    assert main(args) == 0 and main(args) == 0
+    assert main(args + ["--run-id", "again"]) == 0
+    store = FeatureStore(spark, f"{work_dir}/lake/feature_store/features_account", ACCOUNT)
+    rows = {r.account_id: r for r in store.read().collect()}
+    assert rows[1].txn_count_90d == 2 and rows[1].last_country == "CZ" and rows[1].distinct_merchants_90d == 1
+    assert rows[3].spend_90d == Decimal(0)

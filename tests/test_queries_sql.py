@@ -1,4 +1,4 @@
-"""Library jobs against their reference SQL, on the sf0.01 tables and on the dirty copy."""
+"""Library jobs against the SQL statements kept beside them, on the sf0.01 tables and on the dirty copy."""
 
 import pytest
 
