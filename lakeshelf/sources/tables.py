@@ -4,7 +4,8 @@ A table ``db.table`` of environment ``env`` is registered as
 ``<env>_<db>.<table>`` and stored under ``<base>/<db>/<table>``.  Without a
 transactional table format, rewrites are made safe by writing every full
 rewrite into a new version folder under the table path and only then recording
-it in a small, append-only version list (``_versions/00000001`` ...).  Readers
+it, with its declared schema, in a small, append-only version list
+(``_versions/00000001`` ...).  Readers
 always take the newest recorded version, so a failed rewrite leaves the old
 rows readable and unchanged; appends add files to the current version.  The
 path is the source of truth: a new session re-registers the table from it.
@@ -24,10 +25,9 @@ from pyspark.sql.types import StructField, StructType
 
 from lakeshelf.config import Settings
 from lakeshelf.operators.store import any_null
-from lakeshelf.session import list_children, materialize, path_exists, read_text, write_text
+from lakeshelf.session import list_children, materialize, read_text, write_text
 
 VERSIONS = "_versions"
-SCHEMA_FILE = "_schema.json"
 
 
 class SchemaMismatchError(ValueError):
@@ -135,16 +135,19 @@ class CatalogTables:
     def _versions(self, identifier: str) -> list[str]:
         return [n for n in list_children(self.spark, f"{self.path(identifier)}/{VERSIONS}") if n.isdigit()]
 
-    def current_location(self, identifier: str) -> str | None:
+    def _current(self, identifier: str) -> dict | None:
         versions = self._versions(identifier)
         if not versions:
             return None
-        folder = read_text(self.spark, f"{self.path(identifier)}/{VERSIONS}/{versions[-1]}").strip()
-        return f"{self.path(identifier)}/{folder}"
+        return json.loads(read_text(self.spark, f"{self.path(identifier)}/{VERSIONS}/{versions[-1]}"))
+
+    def current_location(self, identifier: str) -> str | None:
+        current = self._current(identifier)
+        return f"{self.path(identifier)}/{current['folder']}" if current else None
 
     def declared_schema(self, identifier: str) -> TableSchema | None:
-        text = read_text(self.spark, f"{self.path(identifier)}/{SCHEMA_FILE}")
-        return TableSchema.from_json(text) if text else None
+        current = self._current(identifier)
+        return TableSchema.from_json(current["schema"]) if current else None
 
     def exists(self, identifier: str) -> bool:
         return self.current_location(identifier) is not None
@@ -175,10 +178,10 @@ class CatalogTables:
         if schema.partition_by:
             writer = writer.partitionBy(*schema.partition_by)
         writer.parquet(location)
-        if not path_exists(self.spark, f"{self.path(identifier)}/{SCHEMA_FILE}"):
-            write_text(self.spark, f"{self.path(identifier)}/{SCHEMA_FILE}", schema.to_json())
-        number = int(self._versions(identifier)[-1]) + 1 if self._versions(identifier) else 1
-        write_text(self.spark, f"{self.path(identifier)}/{VERSIONS}/{number:08d}", folder)
+        versions = self._versions(identifier)
+        number = int(versions[-1]) + 1 if versions else 1
+        record = json.dumps({"folder": folder, "schema": schema.to_json()})
+        write_text(self.spark, f"{self.path(identifier)}/{VERSIONS}/{number:08d}", record)
         self._register(identifier, location, schema.fields)
         return location
 
