@@ -243,3 +243,46 @@ JOIN (SELECT account_id, max("timestamp") AS ts FROM feature_store
       WHERE "timestamp" <= TIMESTAMP '2021-10-15 00:00:00' GROUP BY account_id) m
   ON m.account_id = f.account_id AND m.ts = f."timestamp"
 """
+
+
+def churn_training_set_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each churn target with activity features computed from transactions at its own time.
+
+    Unlike the store-based training sets this needs no stored rows: counts and
+    spends come from prefix sums at every target's shifted time, so each value
+    uses exactly the rows before that time.  Targets without history get zeros.
+    """
+    snaps = churn_snapshots(spark, data_dir)
+    features = features_at_snapshots(transactions(spark, data_dir), snaps, ACTIVITY)
+    rows = snaps.join(features, ["account_id", "timestamp"], "left").withColumn("target_id", F.lit("churn"))
+    described = join_dimension(rows, read_source(spark, data_dir, "target_types").select("target_id", "description"),
+                               "target_id", "left")
+    columns = [c for c in features.columns if c not in ("account_id", "timestamp")]
+    ordered = described.select("account_id", "timestamp", "target_id", "description", *columns)
+    return fillna_with(ordered, {c: "0" for c in columns})
+
+
+CHURN_TRAINING_SET_FROM_HISTORY_SQL = """
+WITH s AS (
+  SELECT DISTINCT account_id, event_time - INTERVAL 5 DAY AS ts
+  FROM target_events
+  WHERE target_id = 'churn' AND event_time IS NOT NULL AND account_id IS NOT NULL
+    AND CAST(event_time AS DATE) BETWEEN DATE '2000-01-01' AND DATE '2022-01-01'
+), f AS (
+  SELECT s.account_id, s.ts,
+    count(c.txn_time) FILTER (WHERE c.txn_time >= s.ts - INTERVAL 14 DAY) AS c14,
+    count(c.txn_time) FILTER (WHERE c.txn_time >= s.ts - INTERVAL 30 DAY) AS c30,
+    count(c.txn_time) AS c90,
+    sum(c.amount) FILTER (WHERE c.txn_time >= s.ts - INTERVAL 14 DAY) AS s14,
+    sum(c.amount) FILTER (WHERE c.txn_time >= s.ts - INTERVAL 30 DAY) AS s30,
+    sum(c.amount) AS s90
+  FROM s LEFT JOIN card_transactions c
+    ON c.account_id = s.account_id AND c.txn_time >= s.ts - INTERVAL 90 DAY AND c.txn_time < s.ts
+  GROUP BY s.account_id, s.ts
+)
+SELECT f.account_id, f.ts AS "timestamp", 'churn' AS target_id, tt.description,
+  CAST(f.c14 AS BIGINT) AS txn_count_14d, CAST(f.c30 AS BIGINT) AS txn_count_30d, CAST(f.c90 AS BIGINT) AS txn_count_90d,
+  CAST(coalesce(f.s14, 0) AS DECIMAL(18,2)) AS spend_14d, CAST(coalesce(f.s30, 0) AS DECIMAL(18,2)) AS spend_30d,
+  CAST(coalesce(f.s90, 0) AS DECIMAL(18,2)) AS spend_90d
+FROM f LEFT JOIN target_types tt ON tt.target_id = 'churn'
+"""

@@ -36,6 +36,7 @@ PAIRS = [
     (tr.churn_training_set_exact, tr.CHURN_TRAINING_SET_EXACT_SQL),
     (tr.churn_training_set_asof, tr.CHURN_TRAINING_SET_ASOF_SQL),
     (tr.all_targets_training_set, tr.ALL_TARGETS_TRAINING_SET_SQL),
+    (tr.churn_training_set_from_history, tr.CHURN_TRAINING_SET_FROM_HISTORY_SQL),
     (tr.newest_stored_features, tr.NEWEST_STORED_FEATURES_SQL),
     (tr.stored_features_as_of, tr.STORED_FEATURES_AS_OF_SQL),
     (ri.quarantined_transactions, ri.QUARANTINED_TRANSACTIONS_SQL),
