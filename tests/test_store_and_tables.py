@@ -146,3 +146,19 @@ def test_day_partitioned_store_reads_one_snapshot(spark, work_dir):
     assert sorted(map(tuple, store.read_at(T).collect())) == [("a", T, 1), ("b", T, 3)]
     from lakeshelf.session import list_children
     assert list_children(spark, f"{work_dir}/daily/data")[:2] == ["snapshot_part=2021-12-31", "snapshot_part=2022-01-01"]
+
+
+def test_partitioned_table_append_upsert_and_rediscovery(spark, work_dir):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+    settings = Settings(base_path=work_dir)
+    schema = TableSchema(StructType([StructField("k", LongType(), False), StructField("v", StringType()),
+                                     StructField("p", StringType())]), ("k",), ("p",))
+    tables = CatalogTables(spark, settings)
+    frame = "k long, v string, p string"
+    tables.overwrite(_rows(spark, [(1, "a", "x"), (2, "b", "y")], frame), "db.pt", schema)
+    tables.append(_rows(spark, [(3, "c", "z")], frame), "db.pt", schema)
+    tables.upsert(_rows(spark, [(1, "A", "x"), (4, "d", "y")], frame), "db.pt", schema)
+    expected = [(1, "A", "x"), (2, "b", "y"), (3, "c", "z"), (4, "d", "y")]
+    assert sorted(map(tuple, read_table(spark, settings, "db.pt").collect())) == expected
+    spark.sql(f"DROP TABLE IF EXISTS {settings.table_name('db.pt')}")
+    assert sorted(map(tuple, read_table(spark, settings, "db.pt").collect())) == expected
