@@ -106,8 +106,9 @@ def expand_to_snapshots(df: DataFrame, entity: Entity, time_column: str, snapsho
     """Copy each row to every listed snapshot whose widest window holds it.
 
     ``snapshots`` is a fixed list of run times (for example every midnight of a
-    month).  No join is needed: each row picks its snapshots from a literal
-    array, so the work is spread exactly like the source rows.
+    month).  No join is needed.  On a regular grid (a constant step) each row
+    computes the first and last snapshot index that cover it and explodes that
+    integer range; other lists are filtered from a literal array.
     """
     moments = sorted({to_datetime(s) for s in snapshots})
     if not moments:
@@ -115,16 +116,42 @@ def expand_to_snapshots(df: DataFrame, entity: Entity, time_column: str, snapsho
     span = widest(time_windows(windows)).length
     source_type = df.schema[time_column].dataType
     t = F.col(time_column)
-    times = F.array(*[time_literal(m, source_type) for m in moments])
-    covering = F.filter(times, lambda T: (t < T) & (t >= T - F.lit(span)))
     first, last = moments[0], moments[-1]
-    return (
-        df.where(
-            F.col(entity.id_column).isNotNull() & t.isNotNull()
-            & (t >= time_literal(first - span, source_type)) & (t < time_literal(last, source_type))
-        )
-        .withColumn(entity.time_column, F.explode(covering))
+    rows = df.where(
+        F.col(entity.id_column).isNotNull() & t.isNotNull()
+        & (t >= time_literal(first - span, source_type)) & (t < time_literal(last, source_type))
     )
+    steps = {b - a for a, b in zip(moments, moments[1:])}
+    if len(steps) == 1 and _session_is_utc(df):
+        return _expand_on_grid(rows, entity, t, first, steps.pop(), len(moments), span, source_type)
+    times = F.array(*[time_literal(m, source_type) for m in moments])
+    covering = F.filter(times, lambda T: (t < T) & (t >= T - F.lit(span)))
+    return rows.withColumn(entity.time_column, F.explode(covering))
+
+
+_UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "Zulu", "Universal"}
+
+
+def _session_is_utc(df: DataFrame) -> bool:
+    """Time arithmetic below goes through the session zone; only UTC keeps it exact."""
+    return df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC") in _UTC_NAMES
+
+
+def _expand_on_grid(rows: DataFrame, entity: Entity, t, first: datetime, step: timedelta, count: int,
+                    span: timedelta, source_type) -> DataFrame:
+    """Snapshots ``first + k * step`` (``0 <= k < count``) with ``t < T <= t + span``."""
+    unit = 1_000_000
+    step_us = int(step.total_seconds() * unit)
+    span_us = int(span.total_seconds() * unit)
+    start = time_literal(first, source_type)
+    offset = F.timestamp_diff("MICROSECOND", start, t)
+    # Smallest k with T > t, and largest k with T <= t + span (integer division rounds down).
+    low = F.greatest(F.lit(0).cast("long"), F.floor(offset / F.lit(step_us)).cast("long") + 1)
+    high = F.least(F.lit(count - 1).cast("long"), F.floor((offset + F.lit(span_us)) / F.lit(step_us)).cast("long"))
+    ks = F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<bigint>"))
+    expanded = rows.withColumn("_k", F.explode(ks))
+    snapshot = F.timestamp_add("MICROSECOND", F.col("_k") * F.lit(step_us), start)
+    return expanded.withColumn(entity.time_column, snapshot.cast(source_type)).drop("_k")
 
 
 def month_starts(first: date | str, last: date | str) -> list[datetime]:

@@ -153,3 +153,27 @@ def test_prefix_sums_match_brute_force(spark):
                                len(declined[14]), len(declined[30]), total(declined[14]), total(declined[30]))
     rows = {(r.id, r.timestamp): tuple(r)[2:] for r in got.collect()}
     assert rows == expected
+
+
+def test_regular_grid_expansion_handles_boundaries(spark):
+    moments = [d(2021, 12, 1) + timedelta(hours=12 * k) for k in range(10)]
+    times = [m + timedelta(hours=h) for m in moments for h in (-36, -24, -12, 0, 1)] + [d(2021, 11, 1), d(2022, 1, 1)]
+    tx = [("k", t, Decimal(1)) for t in times]
+    expanded = expand_to_snapshots(spark.createDataFrame(tx, TX_SCHEMA), ENTITY, "txn_time", moments, ("36h",))
+    got = sorted((r.txn_time, r.timestamp) for r in expanded.collect())
+    expected = sorted((t, m) for t in times for m in moments if m - timedelta(hours=36) <= t < m)
+    assert got == expected
+
+
+def test_grid_expansion_falls_back_outside_utc(spark):
+    moments = day_starts("2021-03-20", "2021-04-05")
+    tx = [("k", d(2021, 3, 27) + timedelta(hours=h), Decimal(1)) for h in range(0, 72, 5)]
+    df = spark.createDataFrame(tx, TX_SCHEMA)
+    utc = sorted(map(tuple, expand_to_snapshots(df, ENTITY, "txn_time", moments, ("3d",)).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Prague")
+    try:
+        local = sorted(map(tuple, expand_to_snapshots(df, ENTITY, "txn_time", moments, ("3d",)).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert local == utc
+    assert all(m - timedelta(days=3) <= t < m for _, t, _, m in utc)
