@@ -217,6 +217,19 @@ def _finish(agg: Agg, column: Column, frame: DataFrame) -> Column:
     return column.cast(target) if target is not None else column
 
 
+def _mean(total: Column, count: Column, agg: Agg, frame: DataFrame) -> Column:
+    """Mean as a double with a single rounding.
+
+    For decimals the sum is scaled to a whole number first (exact in a double
+    below 2**53), so dividing by ``count * 10**scale`` rounds once.
+    """
+    source = frame.schema[agg.column].dataType
+    if isinstance(source, DecimalType) and source.scale > 0:
+        scale = F.lit(10 ** source.scale)
+        return F.try_divide((total * scale).cast("double"), (count * scale).cast("double"))
+    return F.try_divide(total.cast("double"), count.cast("double"))
+
+
 def _single_level(agg: Agg, window: TimeWindow, frame: DataFrame) -> Column:
     mask = _mask(agg, window)
     kind = agg.kind
@@ -226,7 +239,7 @@ def _single_level(agg: Agg, window: TimeWindow, frame: DataFrame) -> Column:
         expr = F.sum(F.when(mask, _value(agg)))
     elif kind == "mean":
         masked = F.when(mask, _value(agg))
-        expr = F.try_divide(F.sum(masked).cast("double"), F.count(masked).cast("double"))
+        expr = _mean(F.sum(masked), F.count(masked), agg, frame)
     elif kind == "min":
         expr = F.min(F.when(mask, _value(agg)))
     elif kind == "max":
@@ -294,8 +307,7 @@ def _two_level(frame: WindowedFrame, aggs: Sequence[Agg], distinct_column: str)
             elif kind == "mean":
                 partials.append(F.sum(F.when(mask, _value(agg))).alias(p + "_s"))
                 partials.append(F.count(F.when(mask, _value(agg))).alias(p + "_n"))
-                merges.append(F.try_divide(F.sum(p + "_s").cast("double"),
-                                           F.sum(p + "_n").cast("double")).alias(name))
+                merges.append(_mean(F.sum(p + "_s"), F.sum(p + "_n"), agg, df).alias(name))
             elif kind == "latest":
                 ordered = F.struct(*[F.col(c) for c in agg.order_by], _value(agg).alias("value"))
                 partials.append(F.max(F.when(_latest_mask(agg, mask), ordered)).alias(p))
