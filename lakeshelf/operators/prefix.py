@@ -13,10 +13,9 @@ snapshot and a row is ever formed, however many snapshots a hot entity has:
 3. ``P(point) = carry + part of its hour``; the features are differences of
    ``P`` at the snapshot and at each window start.
 
-Only rows inside an id's span (its earliest window start to its latest
-snapshot) take part; the span comes from one row per id, joined on the id.  A
-hot id is split over its hours, every step is a shuffle of linear size and the
-sums are exact (decimals stay decimals).
+Only rows between the earliest window start and the latest snapshot are read
+(a pushed-down time range).  A hot id is split over its hours, every step is a
+shuffle of linear size and the sums are exact (decimals stay decimals).
 """
 
 from __future__ import annotations
@@ -28,6 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from lakeshelf.config import Entity, time_windows
+from lakeshelf.functions.joins import DIMENSION_ROW_LIMIT, is_small
+from lakeshelf.functions.time import time_literal
 from lakeshelf.operators.windowed import Agg
 
 PREFIX_KINDS = ("count", "sum")
@@ -38,7 +39,7 @@ def supports(aggs: Sequence[Agg]) -> bool:
 
 
 def windowed_sums_at(df: DataFrame, snapshots: DataFrame, entity: Entity, time_column: str, windows,
-                     aggs: Sequence[Agg], bucket: str = "hour") -> DataFrame:
+                     aggs: Sequence[Agg], bucket: str = "hour", max_ids: int = DIMENSION_ROW_LIMIT) -> DataFrame:
     """One row per distinct snapshot ``(id, T)`` with a row in its widest window.
 
     Counts and sums follow :func:`lakeshelf.operators.windowed.time_windowed`:
@@ -67,14 +68,22 @@ def windowed_sums_at(df: DataFrame, snapshots: DataFrame, entity: Entity, time_c
 
     snaps = snapshots.select(idc, tsc).where(F.col(idc).isNotNull() & F.col(tsc).isNotNull()).distinct()
     widest = max(bound, key=lambda w: w.length)
-    # Rows before an id's earliest window start cancel out of every difference and rows
-    # at or after its latest snapshot are never counted, so only the id's span is kept.
-    spans = snaps.groupBy(idc).agg((F.min(tsc) - F.lit(widest.length)).alias("_lo"), F.max(tsc).alias("_hi"))
+    # Rows before the earliest window start cancel out of every difference and rows at or
+    # after the latest snapshot are never counted: the time range (one aggregate row) is
+    # pushed into the scan.  Ids without snapshots are dropped only through a broadcast of
+    # a checked size, so the rows keep no partitioning by id alone and the bucket shuffle
+    # below still splits a hot id by hour.
+    first, last = snaps.agg(F.min(tsc), F.max(tsc)).first()
+    source = df.where(F.col(idc).isNotNull() & t.isNotNull())
+    if first is not None:
+        time_type = df.schema[time_column].dataType
+        source = source.where((t >= time_literal(first - widest.length, time_type))
+                              & (t < time_literal(last, time_type)))
+    ids = snaps.select(idc).distinct()
+    if is_small(ids, max_ids):
+        source = source.join(F.broadcast(ids), idc, "left_semi")
     rows = (
-        df.where(F.col(idc).isNotNull() & t.isNotNull())
-        .join(spans, idc, "inner")
-        .where((t >= F.col("_lo")) & (t < F.col("_hi")))
-        .select(idc, t.alias("_t"), *[expr.alias(n) for n, expr in partials.items()])
+        source.select(idc, t.alias("_t"), *[expr.alias(n) for n, expr in partials.items()])
         .withColumn("_b", F.date_trunc(bucket, "_t"))
     )
 

@@ -65,3 +65,6 @@ def test_target_counts_and_sums_form_no_pairs(spark):
     assert "_day" not in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert _nodes(plan, "Window") >= 2
+    # The running sums are shuffled by (account, hour), so a hot account is split by hour.
+    assert re.search(r"hashpartitioning\(account_id#\d+L, _b#\d+", plan)
+    assert "GreaterThanOrEqual(txn_time," in plan
