@@ -37,7 +37,8 @@ def build_session(master: str = "local[*]", app_name: str = "lakeshelf", shuffle
     spark = builder.getOrCreate()
     if checkpoint_dir and not spark.conf.get(CHECKPOINT_CONF, None):
         spark.conf.set(CHECKPOINT_CONF, checkpoint_dir)
-    ensure_checkpoint_dir(spark)
+    if spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir():
+        ensure_checkpoint_dir(spark)
     return spark
 
 

@@ -1,21 +1,23 @@
-import os
 import tempfile
 
 import pytest
+from pyspark.sql import SparkSession
 
-from lakeshelf.session import build_session
+from lakeshelf.session import CHECKPOINT_CONF, build_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="lakeshelf-tests-")
-    session = build_session("local[4]", "lakeshelf-tests", 8, checkpoint_dir=os.path.join(scratch, "checkpoints"))
+    session = build_session("local[4]", "lakeshelf-tests", 8)
+    if not session.conf.get(CHECKPOINT_CONF, None) and not session.sparkContext.getCheckpointDir():
+        # Tests run on one machine; a cluster names a shared folder instead.
+        session.conf.set(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="lakeshelf-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
 @pytest.fixture()
-def work_dir(spark):
+def work_dir(spark: SparkSession):
     from lakeshelf.session import new_work_dir
     return new_work_dir(spark, "test")
