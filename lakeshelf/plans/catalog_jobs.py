@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from lakeshelf.config import ACCOUNT
 from lakeshelf.operators.catalog import (
-    CATALOG_COLUMNS, check_group_columns, feature_rows, get_metadata, metadata_for_export, register_features,
+    CATALOG_COLUMNS, Feature, check_group_columns, feature_rows, get_metadata, metadata_for_export,
+    register_features,
 )
 from lakeshelf.operators.fill import fillna_with, fills_from_catalog
 from lakeshelf.plans.account_features import RUN_DATE, WINDOWS, windowed
 from lakeshelf.plans.groups import ACCOUNT_SPENDING, BuildContext
-from lakeshelf.operators.catalog import Feature
 from lakeshelf.sources.files import read_source
 
 REGISTERED_AT = datetime(2022, 1, 1)
