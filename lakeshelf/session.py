@@ -35,13 +35,18 @@ def build_session(master: str = "local[*]", app_name: str = "lakeshelf", shuffle
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    if checkpoint_dir and not spark.conf.get(CHECKPOINT_CONF, None):
-        spark.conf.set(CHECKPOINT_CONF, checkpoint_dir)
-    if spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir():
+    if checkpoint_dir and not has_shared_dir(spark):
+        # The setting is fixed once the context runs, so the context is told directly.
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    if has_shared_dir(spark):
         ensure_checkpoint_dir(spark)
     return spark
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir())
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and staged writes."""
     configured = spark.conf.get(CHECKPOINT_CONF, None)

@@ -3,15 +3,15 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from lakeshelf.session import CHECKPOINT_CONF, build_session
+from lakeshelf.session import build_session, has_shared_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "lakeshelf-tests", 8)
-    if not session.conf.get(CHECKPOINT_CONF, None) and not session.sparkContext.getCheckpointDir():
+    if not has_shared_dir(session):
         # Tests run on one machine; a cluster names a shared folder instead.
-        session.conf.set(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="lakeshelf-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakeshelf-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
