@@ -162,3 +162,22 @@ def test_group_declarations_and_catalog_fills_are_enforced(spark):
     bad = catalog.withColumn("fillna_value", F.lit("zero"))
     with pytest.raises(ValueError, match="does not fit"):
         fillna_with(features, fills_from_catalog(bad, "account", ["txn_count_14d"]))
+
+
+def test_every_configured_export_round_trips(spark, work_dir):
+    from lakeshelf.plans.exports import load_export_config, run_export
+    from lakeshelf.sources.files import read_source
+    from tests.helpers import data_dir
+    folder = data_dir("sf0.01")
+    configs = read_source(spark, folder, "export_configs")
+    store = read_source(spark, folder, "feature_store")
+    for config_id in ("crm_daily", "risk_feed", "geo_snapshot"):
+        config = load_export_config(configs, config_id)
+        path = f"{work_dir}/{config_id}"
+        exported = run_export(store, config, path)
+        reader = {"csv": spark.read.option("header", "true"), "json": spark.read, "parquet": spark.read}
+        back = getattr(reader[config.sink_format], config.sink_format)(path)
+        assert back.count() == exported.count() > 0
+        assert set(back.columns) == set(exported.columns)
+    with pytest.raises(ExportConfigError, match="broken_cfg"):
+        load_export_config(configs, "broken_cfg")
