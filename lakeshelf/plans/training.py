@@ -10,7 +10,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeshelf.config import ACCOUNT, parse_duration
 from lakeshelf.functions.joins import join_dimension
@@ -132,7 +131,9 @@ def training_set(snapshots: DataFrame, store: DataFrame, enum: DataFrame, catalo
 
 
 def _churn_targets(spark, data_dir) -> DataFrame:
-    return churn_snapshots(spark, data_dir).withColumn("target_id", F.lit("churn"))
+    """Churn snapshots keyed with the event's own target id, so the enum lookup stays an equi-join."""
+    return target_snapshots(targets(spark, data_dir), ACCOUNT, "churn", TARGET_FROM, TARGET_TO, TARGET_SHIFT,
+                            keep_target=True)
 
 
 def churn_training_set_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,9 +253,9 @@ def churn_training_set_from_history(spark: SparkSession, data_dir: str) -> DataF
     spends come from prefix sums at every target's shifted time, so each value
     uses exactly the rows before that time.  Targets without history get zeros.
     """
-    snaps = churn_snapshots(spark, data_dir)
+    snaps = _churn_targets(spark, data_dir)
     features = features_at_snapshots(transactions(spark, data_dir), snaps, ACTIVITY)
-    rows = snaps.join(features, ["account_id", "timestamp"], "left").withColumn("target_id", F.lit("churn"))
+    rows = snaps.join(features, ["account_id", "timestamp"], "left")
     described = join_dimension(rows, read_source(spark, data_dir, "target_types").select("target_id", "description"),
                                "target_id", "left")
     columns = [c for c in features.columns if c not in ("account_id", "timestamp")]

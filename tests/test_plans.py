@@ -4,6 +4,8 @@ import contextlib
 import io
 import re
 
+import pytest
+
 from lakeshelf.plans import account_features as af
 from lakeshelf.plans import training as tr
 from tests.helpers import data_dir
@@ -68,3 +70,21 @@ def test_target_counts_and_sums_form_no_pairs(spark):
     # The running sums are shuffled by (account, hour), so a hot account is split by hour.
     assert re.search(r"hashpartitioning\(account_id#\d+L, _b#\d+", plan)
     assert "GreaterThanOrEqual(txn_time," in plan
+
+
+@pytest.mark.parametrize("job", [tr.churn_training_set_asof, tr.churn_training_set_exact,
+                                 tr.churn_training_set_from_history, tr.all_targets_training_set])
+def test_training_sets_use_no_cross_join(spark, job):
+    plan = _plan(job(spark, data_dir()))
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_asof_search_is_split_by_month(spark):
+    plan = _plan(tr.churn_training_set_asof(spark, data_dir()))
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    windows = [line for line in plan.splitlines() if line.startswith("Arguments: [") or "windowspecdefinition" in line]
+    partitioned = [line for line in windows if "windowspecdefinition(account_id" in line]
+    # One window over (account, month) merges stored times with query times; the other runs
+    # over one row per (account, month) to carry earlier months forward.
+    assert any("_b#" in line.split("windowspecdefinition(")[1].split(",")[1] for line in partitioned)
+    assert re.search(r"hashpartitioning\(account_id#\d+L, _b#\d+", plan)
