@@ -177,3 +177,21 @@ def test_grid_expansion_falls_back_outside_utc(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert local == utc
     assert all(m - timedelta(days=3) <= t < m for _, t, _, m in utc)
+
+
+def test_snapshot_shift_and_kept_target_ids(spark):
+    shifted = with_timestamps_shifted(spark)
+    assert sorted((r.id, r.timestamp) for r in shifted.collect()) == [
+        ("a", d(2021, 12, 31)), ("a", d(2021, 12, 31)), ("a", d(2021, 12, 31)), ("a", d(2021, 12, 31)),
+        ("b", d(2021, 12, 31)), ("c", d(2021, 12, 31))]
+    kept = target_snapshots(_targets(spark), ENTITY, ["churn", "upsell"], "2000-01-01", "2022-01-01", "-5d",
+                            keep_target=True)
+    assert sorted(map(tuple, kept.collect())) == [
+        ("a", d(2021, 12, 18), "churn"), ("a", d(2021, 12, 18), "upsell"), ("b", d(2021, 12, 27, 10), "churn"),
+        ("z", d(2021, 5, 27), "churn")]
+
+
+def with_timestamps_shifted(spark):
+    from lakeshelf.operators.timestamps import with_timestamps
+    # A run on 2022-01-01 shifted back a day keeps only rows before 2021-12-31.
+    return with_timestamps(_transactions(spark), ENTITY, "txn_time", "2022-01-01", "-1d")
