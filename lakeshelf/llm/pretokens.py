@@ -33,7 +33,7 @@ CONTROLS = re.compile("[\x00-\x09\x0b-\x1f\x7f]")
 END = "\x00"
 
 #: Words that one task remembers before it starts over; bounds its memory.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 class WordEncoder(dict):
