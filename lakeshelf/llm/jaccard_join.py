@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -61,44 +62,47 @@ def route_keys(ngrams: np.ndarray, threshold: tuple[int, int]) -> np.ndarray:
 
 
 class PrefixTree:
-    """Ordered sets by their common beginnings; every edge holds a run of n-grams."""
+    """Ordered sets by their common beginnings; the edge to a node holds a run of n-grams."""
 
-    def __init__(self):
-        self.run = np.empty(0, dtype=np.uint64)
+    def __init__(self, run: np.ndarray, shortest: int, longest: int, groups: set[int]):
+        self.run, self.shortest, self.longest = run, shortest, longest
+        #: What the sets below belong to; one group only lets a search leave the branch out.
+        self.groups = groups
+        self.links_seen = 0
         self.children: dict[int, PrefixTree] = {}
         self.members: list[int] = []
-        self.shortest, self.longest = 1 << 60, 0
-        #: Groups of all sets below; a single one lets a search skip the branch.
-        self.groups: set[int] = set()
 
-    def insert(self, ngrams: np.ndarray, member: int) -> None:
+    def insert(self, ngrams: np.ndarray, member: int, group: int) -> None:
         node, rest = self, ngrams
         while True:
             node.shortest, node.longest = min(node.shortest, len(ngrams)), max(node.longest, len(ngrams))
+            node.groups.add(group)
             if not len(rest):
                 node.members.append(member)
                 return
             child = node.children.get(int(rest[0]))
             if child is None:
-                child = node.children[int(rest[0])] = PrefixTree()
-                child.run = rest
+                child = PrefixTree(rest, len(ngrams), len(ngrams), {group})
             else:
                 n = min(len(child.run), len(rest))
                 differ = np.flatnonzero(child.run[:n] != rest[:n])
-                common = int(differ[0]) if len(differ) else n
-                if common < len(child.run):
-                    upper = PrefixTree()
-                    upper.run, child.run = child.run[:common], child.run[common:]
-                    upper.shortest, upper.longest = child.shortest, child.longest
+                if len(differ) or n < len(child.run):
+                    common = int(differ[0]) if len(differ) else n
+                    upper = PrefixTree(child.run[:common], child.shortest, child.longest, set(child.groups))
+                    child.run = child.run[common:]
                     upper.children[int(child.run[0])] = child
-                    child = node.children[int(rest[0])] = upper
+                    child = upper
+            node.children[int(rest[0])] = child
             node, rest = child, rest[len(child.run):]
 
-
-def _overlap_needed(size: int, other: int, threshold: tuple[int, int]) -> int:
-    """Smallest intersection with which two sets of these sizes reach the threshold (a fraction)."""
-    over, under = threshold
-    return -(-over * (size + other) // (over + under))
+    @cached_property
+    def branches(self) -> tuple[list[PrefixTree], np.ndarray, np.ndarray, np.ndarray]:
+        """The children, their runs one after the other, where each run starts, and (last n-gram, run length,
+        shortest and longest set below) of each.  To be read once all sets are inserted."""
+        children = list(self.children.values())
+        starts = np.cumsum([0, *(len(child.run) for child in children[:-1])])
+        facts = np.array([(child.run[-1], len(child.run), child.shortest, child.longest) for child in children]).T
+        return children, np.concatenate([child.run for child in children]), starts, facts
 
 
 def join_sets(sets: list[np.ndarray], groups: list[int], threshold: tuple[int, int]) -> list[tuple[int, int]]:
@@ -115,51 +119,41 @@ def join_sets(sets: list[np.ndarray], groups: list[int], threshold: tuple[int, i
             group = parent[group]
         return group
 
-    tree, links = PrefixTree(), []
-    for member in sorted(range(len(sets)), key=lambda i: len(sets[i])):
-        ngrams = sets[member]
-        stack = [(tree, 0, 0)]
+    def apart(node: PrefixTree, group: int) -> bool:
+        if node.links_seen != len(links):
+            node.groups, node.links_seen = {find(g) for g in node.groups}, len(links)
+        return len(node.groups) > 1 or find(next(iter(node.groups))) != group
+
+    over, under = threshold
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)  # small numbers in the same order
+    ordered = np.split(codes, np.cumsum([len(s) for s in sets])[:-1])
+    tree = PrefixTree(np.empty(0, dtype=codes.dtype), len(values), 0, set())
+    for member, ngrams in enumerate(ordered):
+        tree.insert(ngrams, member, groups[member])
+    present = np.zeros(len(values), dtype=np.uint8)
+    links = []
+    for member, ngrams in enumerate(ordered):
+        present[ngrams] = 1
+        stack = [(tree, 0, 0)] if apart(tree, find(groups[member])) else []
         while stack:
             node, depth, overlap = stack.pop()
             for other in node.members:
-                if (find(groups[other]) != find(groups[member])
-                        and overlap >= _overlap_needed(len(ngrams), len(sets[other]), threshold)):
+                total = len(ngrams) + len(ordered[other])
+                if find(groups[other]) != find(groups[member]) and overlap * (over + under) >= over * total:
                     links.append((other, member))
-                    parent[find(groups[member])] = find(groups[other])
-            for child in node.children.values():
-                if _one_group(child, find) == find(groups[member]):
-                    continue
-                needed = _overlap_needed(len(ngrams), child.shortest, threshold)
-                end = depth + len(child.run)
-                if overlap + child.longest - depth < needed or len(ngrams) < needed:
-                    continue
-                at = np.minimum(np.searchsorted(ngrams, child.run), len(ngrams) - 1)
-                reached = overlap + int(np.count_nonzero(ngrams[at] == child.run))
-                beyond = len(ngrams) - int(np.searchsorted(ngrams, child.run[-1], side="right"))
-                if reached + min(child.longest - end, beyond) >= needed:
-                    stack.append((child, end, reached))
-        tree.insert(ngrams, member)
-        _note_group(tree, ngrams, groups[member])
+                    parent[find(groups[other])] = find(groups[member])
+            if not node.children:
+                continue
+            children, runs, starts, (last, length, shortest, longest) = node.branches
+            reached = overlap + np.add.reduceat(present[runs], starts, dtype=np.int64)
+            remaining = np.minimum(longest - depth - length, len(ngrams) - np.searchsorted(ngrams, last, side="right"))
+            enough = (reached + remaining) * (over + under) >= over * (len(ngrams) + shortest)
+            stack.extend((children[i], depth + int(length[i]), int(reached[i])) for i in np.flatnonzero(enough).tolist()
+                         if apart(children[i], find(groups[member])))
+        present[ngrams] = 0
     return links
 
 
-def _note_group(tree: PrefixTree, ngrams: np.ndarray, group: int) -> None:
-    node, at = tree, 0
-    while at < len(ngrams):
-        node = node.children[int(ngrams[at])]
-        if not node.groups:
-            node.groups = {g for child in node.children.values() for g in child.groups}
-        node.groups.add(group)
-        at += len(node.run)
-
-
-def _one_group(node: PrefixTree, find) -> int | None:
-    """The group that all sets below a node are connected in by now, if it is one."""
-    if len(node.groups) > 1:
-        node.groups = {find(group) for group in node.groups}
-    return find(next(iter(node.groups))) if len(node.groups) == 1 else None
-
-
 def _sets(documents: DataFrame, width: int, threshold: tuple[int, int]) -> DataFrame:
     """doc_id, number of n-grams, digest of the set (null for an empty one) and route keys."""
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
