@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 ERROR_RATE = 0.1
 #: Benchmark items that are searched for together; more are searched for in several passes.
 BLOCK_ITEMS = 20_000
+#: An edit changes at most this many of an item's runs of as many letters.
+RUN = 4
 SPACE = re.compile(r"\s+")
 
 
@@ -34,6 +36,10 @@ def pieces(item: str, edits: int) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(borders, borders[1:]) if b > a]
 
 
+def runs(text: str) -> set[str]:
+    return set(map("".join, zip(*(text[i:] for i in range(RUN)))))
+
+
 def letter_masks(item: str) -> dict[str, int]:
     masks: dict[str, int] = {}
     for i, letter in enumerate(item):
@@ -65,7 +71,8 @@ class ItemSearch:
     """Finds benchmark items in texts."""
 
     def __init__(self, items: dict[int, str], error_rate: float):
-        self._items = {number: (letter_masks(item), len(item), int(len(item) * error_rate)) for number, item in items.items()}
+        self._items = {number: (letter_masks(item), len(item), int(len(item) * error_rate), runs(item))
+                       for number, item in items.items()}
         places: dict[str, list[tuple[int, int]]] = {}
         for number, item in items.items():
             for place, piece in pieces(item, self._items[number][2]):
@@ -81,13 +88,16 @@ class ItemSearch:
         seen: dict[int, int] = {}
         for end, (size, places) in self._automaton.iter(text):
             for number, place in places:
-                masks, length, edits = self._items[number]
+                masks, length, edits, own_runs = self._items[number]
                 start = end + 1 - size - place - edits
                 # Pieces of one occurrence point at nearly the same start: one comparison covers them.
                 if best.get(number, edits + 1) == 0 or start <= seen.get(number, start - 1):
                     continue
                 seen[number] = start + edits
-                distance, _ = closest_occurrence(masks, length, text[max(0, start):start + length + 3 * edits])
+                around = text[max(0, start):start + length + 3 * edits]
+                if len(own_runs & runs(around)) < len(own_runs) - RUN * edits:
+                    continue
+                distance, _ = closest_occurrence(masks, length, around)
                 if distance <= edits:
                     best[number] = min(distance, best.get(number, distance))
         return best
