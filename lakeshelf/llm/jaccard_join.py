@@ -34,7 +34,7 @@ MISSED = 1e-10
 #: Sets from this size on have keys of four n-grams, smaller ones keys of two.
 LONG = 64
 _MIX = 0xD6E8FEB86659FD93
-#: Sets in one prefix tree at most (twice as many where two blocks meet).
+#: Sets in one prefix tree, about.
 TREE_SETS = 2000
 
 
@@ -105,9 +105,11 @@ class PrefixTree:
         return children, np.concatenate([child.run for child in children]), starts, facts
 
 
-def join_sets(sets: list[np.ndarray], groups: list[int], threshold: tuple[int, int]) -> list[tuple[int, int]]:
+def join_sets(sets: list[np.ndarray], groups: list[int], threshold: tuple[int, int],
+              visiting: list[bool] | None = None) -> list[tuple[int, int]]:
     """Links between sets that connect what is similar: a spanning forest of all links.
 
+    Where some sets are ``visiting``, only they look for partners, among the others.
     ``groups`` numbers what is already connected.  A pair whose sets are connected by
     then, directly or through others, needs no comparison.
     """
@@ -128,11 +130,15 @@ def join_sets(sets: list[np.ndarray], groups: list[int], threshold: tuple[int, i
     values, codes = np.unique(np.concatenate(sets), return_inverse=True)  # small numbers in the same order
     ordered = np.split(codes, np.cumsum([len(s) for s in sets])[:-1])
     tree = PrefixTree(np.empty(0, dtype=codes.dtype), len(values), 0, set())
+    visitors = {member for member, visits in enumerate(visiting or ()) if visits}
     for member, ngrams in enumerate(ordered):
-        tree.insert(ngrams, member, groups[member])
+        if member not in visitors:
+            tree.insert(ngrams, member, groups[member])
     present = np.zeros(len(values), dtype=np.uint8)
     links = []
     for member, ngrams in enumerate(ordered):
+        if visitors and member not in visitors or not tree.groups:
+            continue
         present[ngrams] = 1
         stack = [(tree, 0, 0)] if apart(tree, find(groups[member])) else []
         while stack:
@@ -196,15 +202,16 @@ def _with_ngrams(documents: DataFrame, wanted: DataFrame, width: int) -> DataFra
 def _tree_links(members: DataFrame, tasks: list[str], threshold: tuple[int, int]) -> DataFrame:
     """Links among the sets of each task; ``connected`` names what is known to belong together."""
     def join(table: pa.Table) -> pa.Table:
-        rows = {row["digest"]: row for row in table.select(["digest", "ngrams", "connected"]).to_pylist()}
-        digests = sorted(rows)
-        numbers = {name: i for i, name in enumerate({row["connected"] for row in rows.values()})}
-        links = join_sets([np.frombuffer(rows[d]["ngrams"], dtype=np.uint64) for d in digests],
-                          [numbers[rows[d]["connected"]] for d in digests], threshold)
+        digests, connected = table["digest"].to_pylist(), table["connected"].to_pylist()
+        numbers = {name: i for i, name in enumerate(dict.fromkeys(connected))}
+        links = join_sets([np.frombuffer(ngrams, dtype=np.uint64) for ngrams in table["ngrams"].to_pylist()],
+                          [numbers[name] for name in connected], threshold, table["visiting"].to_pylist())
         return pa.table({name: pa.array([digests[link[end]] for link in links], pa.binary())
                          for end, name in enumerate("ab")})
 
-    return members.groupBy(*tasks).applyInArrow(join, "a binary, b binary")
+    # Trees are small in bytes but long in work: they are dealt out evenly rather than by size.
+    partitions = 4 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return members.repartition(partitions, *tasks).groupBy(*tasks).applyInArrow(join, "a binary, b binary")
 
 
 def similar_documents(documents: DataFrame, width: int = 5, threshold: tuple[int, int] = (4, 5)) -> DataFrame:
@@ -231,7 +238,7 @@ def similar_documents(documents: DataFrame, width: int = 5, threshold: tuple[int
     # The set that names a cluster goes into each of its trees and so connects them.
     everywhere = F.when(F.col("digest") == F.col("cluster"), F.sequence(F.lit(0), F.col("trees") - 1)).otherwise(F.array("tree"))
     links = materialize(_tree_links(
-        members.withColumn("connected", F.col("digest")).withColumn("tree", F.explode(everywhere)), ["cluster", "tree"], threshold))
+        members.withColumns({"connected": F.col("digest"), "visiting": F.lit(False)}).withColumn("tree", F.explode(everywhere)), ["cluster", "tree"], threshold))
     links = links.unionByName(_links_across_trees(members.where("trees > 1"), links, threshold))
 
     connected = connected_components(links).withColumnRenamed("node", "digest")
@@ -255,10 +262,11 @@ def _links_across_trees(members: DataFrame, links: DataFrame, threshold: tuple[i
     apart = members.join(largest, "cluster").where("connected != main").drop("main")
     blocks = apart.groupBy("cluster").agg(F.ceil(F.count("*") / TREE_SETS).alias("blocks"))
     apart = apart.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("digest", F.lit(1)), "blocks"))
-    columns = ["cluster", "tree", "block", "digest", "ngrams", "connected"]
-    visiting = apart.withColumn("tree", F.explode(F.sequence(F.lit(0), F.col("trees") - 1))).select(columns)
+    columns = ["cluster", "tree", "block", "digest", "ngrams", "connected", "visiting"]
+    visiting = apart.withColumn("tree", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)))
+    visiting = visiting.withColumn("visiting", F.lit(True)).select(columns)
     resident = (members.join(blocks, "cluster").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                .select(columns))
+                .withColumn("visiting", F.lit(False)).select(columns))
     return _tree_links(visiting.unionByName(resident), ["cluster", "tree", "block"], threshold)
 
 
