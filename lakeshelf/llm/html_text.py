@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -160,16 +161,30 @@ def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
     return "\n".join(blocks(root, template))
 
 
+def compressed(pages: DataFrame) -> DataFrame:
+    """page_id, url, host, a hash of the html (null for none) and the html compressed, as it is shuffled by host."""
+    rows = pages.select("page_id", "url", host_of(F.col("url")).alias("host"),
+                        F.when(F.col("html").isNotNull(), F.xxhash64("html")).alias("hash"),
+                        F.coalesce("html", F.lit("")).cast("binary").alias("html"))
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages = pa.array([zlib.compress(page, 1) for page in batch.column(4).to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pages], names=batch.schema.names)
+
+    return rows.mapInArrow(compress, rows.schema)
+
+
 def wrappers(pages: DataFrame) -> DataFrame:
-    """(host, template) from up to ``WRAPPER_PAGES`` different pages of each host, chosen by a hash of their html."""
-    hashed = pages.where("html is not null").select("host", "html", F.xxhash64("html").alias("hash"))
+    """From :func:`compressed` pages, (host, template) from up to ``WRAPPER_PAGES`` different pages of each host, chosen by a hash of their html."""
+    hashed = pages.where("hash is not null")
     chosen = (hashed.groupBy("host", F.pmod("hash", F.lit(WRAPPER_PAGES)).alias("slot"))
               .agg(F.min("hash").alias("hash")).select("host", "hash"))
     samples = hashed.join(chosen, ["host", "hash"]).dropDuplicates(["host", "hash"])
 
     def induce(table: pa.Table) -> pa.Table:
         by_hash = sorted(zip(table["hash"].to_pylist(), table["html"].to_pylist()))
-        return pa.table({"host": table["host"][:1], "template": pa.array([induce_wrapper([page for _, page in by_hash])],
+        return pa.table({"host": table["host"][:1], "template": pa.array([induce_wrapper([zlib.decompress(page).decode() for _, page in by_hash])],
                                                                          pa.list_(pa.string()))})
 
     return samples.groupBy("host").applyInArrow(induce, "host string, template array<string>").where(F.size("template") > 0)
@@ -180,12 +195,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Repeated pages stay repeated.  Pages without a host share the empty one.
     """
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host_of(F.col("url")).alias("host"))
+    rows = compressed(pages)
     joined = rows.join(wrappers(rows), "host", "left").select("page_id", "url", "html", "template")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page, frozenset(template or ())) for page, template
+            texts = [main_text(zlib.decompress(page).decode(), frozenset(template or ())) for page, template
                      in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])
