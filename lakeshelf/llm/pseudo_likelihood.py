@@ -56,34 +56,39 @@ def _windows(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return symbols[middle], symbols[middle[:, None] + np.array(OFFSETS)]
 
 
-def _predict(network: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What the network sees, its hidden layer, and a weight for each symbol in proportion to its probability."""
-    seen = network["words"][around]
-    hidden = np.tanh(np.einsum("bow,ow->bw", seen, network["places"]))
+def _predict(network: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The network's hidden layer, and a weight for each symbol in proportion to its probability."""
+    hidden = np.zeros((len(around), WIDTH), np.float32)
+    for place in range(len(OFFSETS)):
+        hidden += (network["words"] * network["places"][place])[around[:, place]]
+    np.tanh(hidden, out=hidden)
     chances = hidden @ network["output"]
     chances += network["bias"]
     np.exp(np.clip(chances, -60, 60, out=chances), out=chances)
-    return seen, hidden, chances
+    return hidden, chances
 
 
 def train(network: dict[str, np.ndarray], symbols: np.ndarray) -> None:
     """One pass of gradient steps over a run of symbols."""
     target, around = _windows(symbols)
+    cells = (around + SYMBOLS * np.arange(len(OFFSETS))) * WIDTH
     for first in range(0, len(target), BATCH):
-        hidden_word, context = target[first:first + BATCH], around[first:first + BATCH]
-        n = len(hidden_word)
-        seen, hidden, error = _predict(network, context)
+        rows = slice(first, first + BATCH)
+        n = len(target[rows])
+        hidden, error = _predict(network, around[rows])
         error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(n), hidden_word] -= 1
-        error /= n
+        error[np.arange(n), target[rows]] -= 1
+        error *= 1 / n
         back = (error @ network["output"].T) * (1 - hidden * hidden)
-        to_words = back[:, None, :] * network["places"]
+        # What the hidden layer asks of each symbol at each place.
+        asked = np.bincount((cells[rows][:, :, None] + np.arange(WIDTH)).ravel(),
+                            np.broadcast_to(back[:, None, :], (n, len(OFFSETS), WIDTH)).ravel(),
+                            len(OFFSETS) * SYMBOLS * WIDTH).reshape(len(OFFSETS), SYMBOLS, WIDTH).astype(np.float32)
+        to_words = (asked * network["places"][:, None, :]).sum(axis=0)
+        network["places"] -= RATE * (asked * network["words"]).sum(axis=1)
+        network["words"] -= RATE * to_words
         network["output"] -= RATE * (hidden.T @ error)
         network["bias"] -= RATE * error.sum(axis=0)
-        network["places"] -= RATE * np.einsum("bw,bow->ow", back, seen)
-        flat = context.ravel()
-        for column in range(WIDTH):
-            network["words"][:, column] -= RATE * np.bincount(flat, to_words[:, :, column].ravel(), SYMBOLS)
 
 
 def log_likelihood(network: dict[str, np.ndarray], symbols: np.ndarray) -> float:
@@ -91,7 +96,7 @@ def log_likelihood(network: dict[str, np.ndarray], symbols: np.ndarray) -> float
     target, around = _windows(symbols)
     total = 0.0
     for first in range(0, len(target), BATCH):
-        chances = _predict(network, around[first:first + BATCH])[2]
+        chances = _predict(network, around[first:first + BATCH])[1]
         hidden_word = chances[np.arange(len(chances)), target[first:first + BATCH]]
         total += float(np.log(hidden_word / chances.sum(axis=1)).sum())
     return total
