@@ -2,22 +2,23 @@
 
 Layout under the store path::
 
-    data/snapshot_part=YYYY-MM/part-*.parquet    rows, partitioned by snapshot month (or day)
-    _schema/00000001.json, 00000002.json, ...      column list; the newest file rules
+    data/snapshot_part=YYYY-MM/write=<id>/part-*.parquet   rows, partitioned by snapshot month (or day)
+    _schema/00000001.json, 00000002.json, ...               the state; the newest file rules
 
-Merging new feature values rewrites only the months the incoming rows touch,
-through Spark's dynamic partition overwrite: new files are staged and the
-touched month folders are swapped in when every task has finished, so a failed
-merge leaves the stored months as they were and other months are never
-rewritten.  Readers apply the recorded column list, so files written before a
-column was added read it as null, and dropped columns disappear at once.
+A state file holds the column list, the partition size, and for each partition the
+write that its current rows are from.  Merging new feature values rewrites only the months the
+incoming rows touch, into new folders, and then adds one state file that names them.
+Until that file exists readers see all old rows, so a write that stops at any point
+changes nothing.  Files written before a column was added read it as null, and dropped columns
+disappear at once.  Folders of earlier writes stay until the storage's retention removes them.
 
-One writer at a time; the swap of month folders is not atomic across months.
+One writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,8 @@ def check_keys(df: DataFrame, key: Sequence[str], what: str = "incoming rows", e
     return list(stats)[2:]
 
 
+#: Partition column that names the write a folder is from.
+WRITE = "write"
 _GRANULARITY = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
@@ -77,44 +80,51 @@ class FeatureStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.entity = entity
-        self.granularity = granularity
+        state = self._state()
+        #: A store keeps the partition size that it was created with.
+        self.granularity = state["granularity"] if state else granularity
 
     @property
     def data_path(self) -> str:
         return f"{self.path}/data"
 
-    # Schema --------------------------------------------------------------------------
+    # State ---------------------------------------------------------------------------
 
-    def _schema_versions(self) -> list[str]:
+    def _state_files(self) -> list[str]:
         return [n for n in list_children(self.spark, f"{self.path}/{SCHEMA_DIR}") if n.endswith(".json")]
 
+    def _state(self) -> dict | None:
+        """The newest state: column list, partition size, and which write holds each partition."""
+        files = self._state_files()
+        return json.loads(read_text(self.spark, f"{self.path}/{SCHEMA_DIR}/{files[-1]}")) if files else None
+
     def schema(self) -> StructType | None:
-        versions = self._schema_versions()
-        if not versions:
-            return None
-        return StructType.fromJson(json.loads(read_text(self.spark, f"{self.path}/{SCHEMA_DIR}/{versions[-1]}")))
-
-    def _record_schema(self, schema: StructType) -> None:
-        current = self.schema()
-        if current is not None and current.json() == schema.json():
-            return
-        versions = self._schema_versions()
-        number = int(versions[-1].split(".")[0]) + 1 if versions else 1
-        write_text(self.spark, f"{self.path}/{SCHEMA_DIR}/{number:08d}.json", schema.json())
+        state = self._state()
+        return StructType.fromJson(state["schema"]) if state else None
+
+    def _switch(self, schema: StructType, written: dict[str, str], replace_all: bool = False) -> None:
+        """Make readers see the partitions just written; until this one small file exists they see the old ones."""
+        files, state = self._state_files(), self._state()
+        number = int(files[-1].split(".")[0]) + 1 if files else 1
+        writes = written if replace_all or state is None else state["writes"] | written
+        text = json.dumps({"schema": schema.jsonValue(), "granularity": self.granularity, "writes": writes})
+        write_text(self.spark, f"{self.path}/{SCHEMA_DIR}/{number:08d}.json", text)
 
     def exists(self) -> bool:
-        return self.schema() is not None
+        return self._state() is not None
 
     # Reads ---------------------------------------------------------------------------
 
     def _read_partitioned(self) -> DataFrame:
-        schema = self.schema()
-        if schema is None:
+        state = self._state()
+        if state is None:
             raise FileNotFoundError(f"no feature store at {self.path}")
-        full = StructType(schema.fields + [StructField(PARTITION, StringType(), True)])
-        if not path_exists(self.spark, self.data_path) or not list_children(self.spark, self.data_path):
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(self.data_path)
+        full = StructType(StructType.fromJson(state["schema"]).fields
+                          + [StructField(name, StringType(), True) for name in (PARTITION, WRITE)])
+        folders = [f"{self.data_path}/{PARTITION}={part}/{WRITE}={write}" for part, write in sorted(state["writes"].items())]
+        if not folders:
+            return self.spark.createDataFrame([], full).drop(WRITE)
+        return self.spark.read.schema(full).option("basePath", self.data_path).parquet(*folders).drop(WRITE)
 
     def read(self) -> DataFrame:
         """All stored rows under the recorded column list."""
@@ -132,14 +142,19 @@ class FeatureStore:
     def _month(self) -> F.Column:
         return F.date_format(F.col(self.entity.time_column), _GRANULARITY[self.granularity])
 
-    def _write_months(self, df: DataFrame) -> None:
+    def _write_months(self, df: DataFrame) -> dict[str, str]:
+        """Write rows into new folders, gathered by partition; returns the partitions and the write's name."""
+        write = uuid.uuid4().hex[:12]
         (
-            df.withColumn(PARTITION, self._month())
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
+            df.withColumns({PARTITION: self._month(), WRITE: F.lit(write)})
+            .hint("rebalance", PARTITION)
+            .write.mode("append")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            .partitionBy(PARTITION, WRITE)
             .parquet(self.data_path)
         )
+        parts = [name.partition("=")[2] for name in list_children(self.spark, self.data_path) if name.startswith(f"{PARTITION}=")]
+        return {part: write for part in parts if path_exists(self.spark, f"{self.data_path}/{PARTITION}={part}/{WRITE}={write}")}
 
     def create(self, df: DataFrame, materialized: bool = False) -> None:
         """Create the store from ``df`` (its first load); an existing store is refused."""
@@ -150,8 +165,7 @@ class FeatureStore:
             df = materialize(df)
         check_keys(df, key, "initial rows")
         ordered = df.select(*key, *[c for c in df.columns if c not in key])
-        self._write_months(ordered)
-        self._record_schema(_nullable(ordered.schema))
+        self._switch(_nullable(ordered.schema), self._write_months(ordered))
 
     def merge(self, updates: DataFrame, materialized: bool = False) -> None:
         """Merge feature values by key, adding new columns.
@@ -195,8 +209,7 @@ class FeatureStore:
                     F.col(f.name) if f.name in stored_names else F.lit(None)).cast(f.dataType).alias(f.name))
             else:
                 columns.append(F.col(f.name))
-        self._write_months(joined.select(*columns))
-        self._record_schema(new_schema)
+        self._switch(new_schema, self._write_months(joined.select(*columns)))
 
     def drop_features(self, names: Sequence[str]) -> None:
         """Remove feature columns from every stored month."""
@@ -211,8 +224,7 @@ class FeatureStore:
         if unknown:
             raise ValueError(f"features {unknown} are not stored")
         kept = StructType([f for f in schema.fields if f.name not in names])
-        self._write_months(self.read().select(*kept.names))
-        self._record_schema(kept)
+        self._switch(kept, self._write_months(self.read().select(*kept.names)), replace_all=True)
 
 
 def _nullable(schema: StructType) -> StructType:

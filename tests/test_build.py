@@ -3,6 +3,8 @@
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+
 from lakeshelf.config import ACCOUNT, Settings
 from lakeshelf.operators.store import FeatureStore
 from lakeshelf.plans.build import CheckpointOptions, build_features
@@ -87,3 +89,31 @@ def test_daily_command_line_resumes_and_reruns(spark, work_dir, tmp_path):
     rows = {r.account_id: r for r in store.read().collect()}
     assert rows[1].txn_count_90d == 2 and rows[1].last_country == "CZ" and rows[1].distinct_merchants_90d == 1
     assert rows[3].spend_90d == Decimal(0)
+
+
+def test_a_finished_build_computes_again(spark, work_dir):
+    store = _store(spark, f"{work_dir}/again")
+    build_features(spark, _tx(spark), store, STAGES, T)
+    late = spark.createDataFrame([(7, 1, datetime(2021, 12, 30), Decimal(5), "pos", "approved", 5, "CZ")], TX)
+    store.drop_features(["txn_count_14d"])
+    report = build_features(spark, _tx(spark).unionByName(late), store, STAGES, T)
+    row = {r.account_id: r for r in store.read().collect()}[1]
+    assert report.stages_run == ["activity", "risk"] and (row.txn_count_90d, row.txn_count_14d) == (3, 3)
+
+
+def test_a_write_stopped_before_the_switch_changes_nothing(spark, work_dir, monkeypatch):
+    store = _store(spark, f"{work_dir}/stopped")
+    before = _rows(store)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    update = spark.createDataFrame([(1, T, 7), (5, datetime(2022, 2, 1), 8)], "account_id long, timestamp timestamp_ntz, txn_count_90d long")
+    with monkeypatch.context() as patched:
+        patched.setattr(FeatureStore, "_switch", stop)
+        with pytest.raises(RuntimeError):
+            store.merge(update)
+    assert _rows(store) == before
+    reopened = FeatureStore(spark, store.path, ACCOUNT, granularity="day")
+    reopened.merge(update)
+    assert reopened.granularity == "month" and sorted((r[0], r[2]) for r in _rows(reopened)) == [(1, 7), (5, 8), (9, 5)]
