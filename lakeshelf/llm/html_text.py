@@ -177,10 +177,8 @@ def compressed(pages: DataFrame) -> DataFrame:
 
 def wrappers(pages: DataFrame) -> DataFrame:
     """From :func:`compressed` pages, (host, template) from up to ``WRAPPER_PAGES`` different pages of each host, chosen by a hash of their html."""
-    hashed = pages.where("hash is not null")
-    chosen = (hashed.groupBy("host", F.pmod("hash", F.lit(WRAPPER_PAGES)).alias("slot"))
-              .agg(F.min("hash").alias("hash")).select("host", "hash"))
-    samples = hashed.join(chosen, ["host", "hash"]).dropDuplicates(["host", "hash"])
+    samples = (pages.where("hash is not null").groupBy("host", F.pmod("hash", F.lit(WRAPPER_PAGES)).alias("slot"))
+               .agg(F.min("hash").alias("hash"), F.min_by("html", "hash").alias("html")))
 
     def induce(table: pa.Table) -> pa.Table:
         by_hash = sorted(zip(table["hash"].to_pylist(), table["html"].to_pylist()))
