@@ -227,7 +227,7 @@ def similar_documents(documents: DataFrame, width: int = 5, threshold: tuple[int
     leaders = materialize(routes.groupBy("key").agg(F.min("digest").alias("leader"), F.max("digest").alias("other"))
                           .where("leader != other").select("key", "leader"))
     near = routes.join(leaders, "key").where("digest != leader").select(F.col("digest").alias("a"), F.col("leader").alias("b"))
-    clusters = connected_components(near.distinct())
+    clusters = connected_components(near)
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / TREE_SETS).alias("trees"))
     first_documents = sets.where("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))

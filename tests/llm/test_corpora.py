@@ -4,8 +4,9 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
-from lakeshelf.llm import jaccard_join, pseudo_likelihood, toxicity, url_rules
+from lakeshelf.llm import components, jaccard_join, pseudo_likelihood, toxicity, url_rules
 from lakeshelf.llm.components import connected_components
 from lakeshelf.llm.ngrams import ngram_sets
 
@@ -24,7 +25,9 @@ def roots(nodes, links):
     return {node: find(node) for node in nodes}
 
 
-def test_connected_components(spark):
+@pytest.mark.parametrize("task_links", [components.TASK_LINKS, 20])  # in one task, and across tasks
+def test_connected_components(spark, monkeypatch, task_links):
+    monkeypatch.setattr(components, "TASK_LINKS", task_links)
     choose = random.Random(1)
     links = [(choose.randrange(300), choose.randrange(300)) for _ in range(170)] + [(i, i + 1) for i in range(400, 460)]
     nodes = {node for a, b in links for node in (a, b) if a != b}
