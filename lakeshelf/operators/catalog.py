@@ -73,12 +73,11 @@ def feature_rows(spark: SparkSession, entity: Entity, features: Sequence[Feature
     return spark.createDataFrame(rows, CATALOG_FIELDS)
 
 
-def check_group_columns(features_df: DataFrame, entity: Entity, declared: DataFrame) -> None:
+def check_group_columns(features_df: DataFrame, entity: Entity, declared: Sequence[str]) -> None:
     """Declared features must be exactly the frame's non-key columns."""
     have = [c for c in features_df.columns if c not in entity.key]
-    wanted = [r.feature for r in declared.select("feature").collect()]
-    undeclared = sorted(set(have) - set(wanted))
-    missing = sorted(set(wanted) - set(have))
+    undeclared = sorted(set(have) - set(declared))
+    missing = sorted(set(declared) - set(have))
     if undeclared or missing:
         raise ValueError(f"feature group does not match its declaration: undeclared columns {undeclared}, "
                          f"declared but missing {missing}")

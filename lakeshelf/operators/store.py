@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from datetime import datetime
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,12 +104,15 @@ class FeatureStore:
         state = self._state()
         return StructType.fromJson(state["schema"]) if state else None
 
-    def _switch(self, schema: StructType, written: dict[str, str], replace_all: bool = False) -> None:
-        """Make readers see the partitions just written; until this one small file exists they see the old ones."""
+    def _switch(self, schema: StructType, written: dict[str, str], rewritten: Sequence[str] | None = None) -> None:
+        """Make readers see the partitions just written; until this one small file exists they see the old ones.
+
+        ``rewritten`` names the partitions whose earlier rows are replaced (by default all), also by no rows.
+        """
         files, state = self._state_files(), self._state()
         number = int(files[-1].split(".")[0]) + 1 if files else 1
-        writes = written if replace_all or state is None else state["writes"] | written
-        text = json.dumps({"schema": schema.jsonValue(), "granularity": self.granularity, "writes": writes})
+        kept = {} if rewritten is None or state is None else {p: w for p, w in state["writes"].items() if p not in rewritten}
+        text = json.dumps({"schema": schema.jsonValue(), "granularity": self.granularity, "writes": kept | written})
         write_text(self.spark, f"{self.path}/{SCHEMA_DIR}/{number:08d}.json", text)
 
     def exists(self) -> bool:
@@ -133,12 +138,14 @@ class FeatureStore:
     def read_at(self, snapshot) -> DataFrame:
         """Rows of one snapshot time, reading only that snapshot's partition."""
         moment = to_datetime(snapshot)
-        folder = moment.strftime("%Y-%m" if self.granularity == "month" else "%Y-%m-%d")
-        rows = self._read_partitioned().where(F.col(PARTITION) == folder).drop(PARTITION)
+        rows = self._read_partitioned().where(F.col(PARTITION) == self._part_of(moment)).drop(PARTITION)
         return rows.where(F.col(self.entity.time_column) == time_literal(moment))
 
     # Writes --------------------------------------------------------------------------
 
+    def _part_of(self, moment: datetime) -> str:
+        return moment.strftime("%Y-%m" if self.granularity == "month" else "%Y-%m-%d")
+
     def _month(self) -> F.Column:
         return F.date_format(F.col(self.entity.time_column), _GRANULARITY[self.granularity])
 
@@ -167,13 +174,14 @@ class FeatureStore:
         ordered = df.select(*key, *[c for c in df.columns if c not in key])
         self._switch(_nullable(ordered.schema), self._write_months(ordered))
 
-    def merge(self, updates: DataFrame, materialized: bool = False) -> None:
+    def merge(self, updates: DataFrame, materialized: bool = False, replaced: Sequence[datetime] = ()) -> None:
         """Merge feature values by key, adding new columns.
 
         Where a key is incoming, its columns take the incoming values, even
         null; other columns keep stored values (null for new keys).  Stored
         keys not incoming keep all values and read new columns as null.
-        Merging the same rows again changes nothing.
+        Merging the same rows again changes nothing.  Stored rows of the snapshot
+        times in ``replaced`` are removed unless their key is incoming.
 
         The updates are computed once (``materialized`` says they already are,
         for example when read from stored results); keys are checked and the
@@ -196,10 +204,14 @@ class FeatureStore:
                                 f"store but {f.dataType.simpleString()} in the update")
         new_schema = StructType(stored_schema.fields + [StructField(f.name, f.dataType, True) for f in added])
 
+        months = sorted({*months, *(self._part_of(moment) for moment in replaced)})
         stored = self._read_partitioned().where(F.col(PARTITION).isin(months)).drop(PARTITION)
         left = stored.withColumn("_stored", F.lit(True))
         right = updates.select(*key, *[F.col(c).alias(f"_new_{c}") for c in incoming]).withColumn("_in", F.lit(True))
         joined = left.join(right, key, "full_outer")
+        if replaced:
+            outdated = reduce(lambda a, b: a | b, [F.col(self.entity.time_column) == time_literal(moment) for moment in replaced])
+            joined = joined.where(F.col("_in").isNotNull() | ~outdated)
         columns = []
         for f in new_schema.fields:
             if f.name in key:
@@ -209,7 +221,7 @@ class FeatureStore:
                     F.col(f.name) if f.name in stored_names else F.lit(None)).cast(f.dataType).alias(f.name))
             else:
                 columns.append(F.col(f.name))
-        self._switch(new_schema, self._write_months(joined.select(*columns)))
+        self._switch(new_schema, self._write_months(joined.select(*columns)), months)
 
     def drop_features(self, names: Sequence[str]) -> None:
         """Remove feature columns from every stored month."""
@@ -224,7 +236,7 @@ class FeatureStore:
         if unknown:
             raise ValueError(f"features {unknown} are not stored")
         kept = StructType([f for f in schema.fields if f.name not in names])
-        self._switch(kept, self._write_months(self.read().select(*kept.names)), replace_all=True)
+        self._switch(kept, self._write_months(self.read().select(*kept.names)))
 
 
 def _nullable(schema: StructType) -> StructType:

@@ -93,7 +93,7 @@ def feature_group_run(spark: SparkSession, data_dir: str, snapshot: datetime = R
     group = ACCOUNT_SPENDING
     features = group.compute(BuildContext(spark, snapshot, frame))
     declared = feature_rows(spark, ACCOUNT, group.features, WINDOWS, REGISTERED_AT)
-    check_group_columns(features, ACCOUNT, declared)
+    check_group_columns(features, ACCOUNT, group.feature_names())
     catalog = register_features(read_source(spark, data_dir, "feature_catalog"), declared)
     fills = fills_from_catalog(catalog, ACCOUNT.name, [c for c in features.columns if c not in ACCOUNT.key])
     return fillna_with(features, fills)

@@ -74,12 +74,12 @@ def backfill(spark: SparkSession, tx: DataFrame, store: FeatureStore, snapshots:
              window: str = "30d") -> list[datetime]:
     """Merge each snapshot's features into the store, oldest first.
 
-    Each merge touches only the month of its snapshot, so rerunning one month
-    replaces only that month's rows.
+    Each merge touches only its snapshot, so rerunning one month replaces only that
+    month's rows; accounts that no longer have transactions in it lose theirs.
     """
     done = []
     for moment in sorted(snapshots):
-        store.merge(activity_at_snapshots(tx, [moment], window))
+        store.merge(activity_at_snapshots(tx, [moment], window), replaced=[moment])
         done.append(moment)
     return done
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeshelf.config import ACCOUNT, Entity, Settings
 from lakeshelf.plans.raw_inputs import TARGET_ENUM_SCHEMA, TARGET_STORE_SCHEMA, split_targets
+from lakeshelf.session import list_children, materialize
 from lakeshelf.sources.tables import CatalogTables, TableSchema
 
 
@@ -56,7 +57,7 @@ def load_targets(spark: SparkSession, settings: Settings, raw: DataFrame, enum:
     """Append new valid targets and write invalid rows to a quarantine table.
 
     Returns (rows appended, rows quarantined).  Rows already in the store are
-    not appended again.
+    not appended again, and rows already in quarantine are not written there again.
     """
     tables = CatalogTables(spark, settings)
     identifier = settings.target_table(entity)
@@ -66,13 +67,16 @@ def load_targets(spark: SparkSession, settings: Settings, raw: DataFrame, enum:
     stored = tables.read(identifier)
     # The new rows are materialised in the shared checkpoint folder before they
     # are appended to the folder they were compared against.
-    new_rows = valid.join(stored, TARGET_STORE_SCHEMA.names, "left_anti").checkpoint(eager=True)
+    new_rows = materialize(valid.join(stored, TARGET_STORE_SCHEMA.names, "left_anti"))
     appended = new_rows.count()
     if appended:
-        tables.append(new_rows, identifier, TARGET_STORE_SCHEMA)
-    quarantine_path = f"{tables.path(identifier)}_quarantine/load-{uuid.uuid4().hex[:12]}"
-    bad = invalid.checkpoint(eager=True)
+        tables.append(new_rows, identifier, TARGET_STORE_SCHEMA, materialized=True)
+    quarantine = f"{tables.path(identifier)}_quarantine"
+    loads = [f"{quarantine}/{name}" for name in list_children(spark, quarantine) if name.startswith("load-")]
+    if loads:
+        invalid = invalid.exceptAll(spark.read.schema(invalid.schema).parquet(*loads))
+    bad = materialize(invalid)
     quarantined = bad.count()
     if quarantined:
-        bad.write.mode("errorifexists").parquet(quarantine_path)
+        bad.write.mode("errorifexists").parquet(f"{quarantine}/load-{uuid.uuid4().hex[:12]}")
     return appended, quarantined

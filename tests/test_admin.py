@@ -11,7 +11,7 @@ from lakeshelf.operators.catalog import (
 )
 from lakeshelf.operators.fill import fillna_with, fills_from_catalog
 from lakeshelf.operators.pipeline import data_frame_loader, data_frame_saver, transformation
-from lakeshelf.operators.quality import TRANSACTION_RULES, json_string_field, split_by_rules
+from lakeshelf.operators.quality import TRANSACTION_RULES, is_json_object, json_string_field, split_by_rules
 from lakeshelf.plans.exports import ExportConfigError, apply_export, parse_export_config
 from lakeshelf.plans.targets import fill_target_enum, init_targets_enum_table, init_targets_table, load_targets
 from lakeshelf.sources.tables import CatalogTables, ConstraintError, SchemaMismatchError, TableSchema, read_table
@@ -46,7 +46,7 @@ def test_enum_upsert_and_target_load(spark, work_dir):
     ], "account_id long, event_time timestamp_ntz, target_id string, source string")
     appended, quarantined = load_targets(spark, settings, raw, read_table(spark, settings, enum_id), ACCOUNT)
     assert (appended, quarantined) == (1, 4)
-    assert load_targets(spark, settings, raw, read_table(spark, settings, enum_id), ACCOUNT)[0] == 0
+    assert load_targets(spark, settings, raw, read_table(spark, settings, enum_id), ACCOUNT) == (0, 0)
     stored = read_table(spark, settings, settings.target_table(ACCOUNT))
     assert [tuple(r) for r in stored.collect()] == [(1, d(2021, 5, 1), "churn")]
 
@@ -140,6 +140,12 @@ def test_json_device_and_rules(spark):
     assert [r.txn_id for r in clean.collect()] == [5]
 
 
+def test_only_a_whole_json_object_counts(spark):
+    texts = ['{"device":"x"}', ' {"a":[1]}\n', '{"device":"x"} trailing', '{"a":1},{"b":2}', '{"a":1},null', "[1]", "", "{", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    assert [r.n for r in rows.where(is_json_object(F.col("text"))).orderBy("n").collect()] == [0, 1]
+
+
 def test_schema_violations_report_every_check(spark):
     from pyspark.sql.types import LongType, StringType, StructField, StructType
     schema = TableSchema(StructType([StructField("k", LongType(), False), StructField("v", StringType(), False),
@@ -156,7 +162,7 @@ def test_group_declarations_and_catalog_fills_are_enforced(spark):
     catalog = _catalog(spark)
     features = spark.createDataFrame([(1, d(2022, 1, 1), 3, 2)],
                                      "account_id long, timestamp timestamp_ntz, txn_count_14d long, extra long")
-    declared = catalog.where(F.col("feature").isin("txn_count_14d", "txn_count_90d"))
+    declared = ["txn_count_14d", "txn_count_90d"]
     with pytest.raises(ValueError, match="undeclared columns \\['extra'\\].*missing \\['txn_count_90d'\\]"):
         check_group_columns(features, ACCOUNT, declared)
     bad = catalog.withColumn("fillna_value", F.lit("zero"))

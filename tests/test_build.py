@@ -1,5 +1,6 @@
 """Staged builds: restart, checkpoints and registration give the same store as one run."""
 
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
@@ -117,3 +118,24 @@ def test_a_write_stopped_before_the_switch_changes_nothing(spark, work_dir, monk
     reopened = FeatureStore(spark, store.path, ACCOUNT, granularity="day")
     reopened.merge(update)
     assert reopened.granularity == "month" and sorted((r[0], r[2]) for r in _rows(reopened)) == [(1, 7), (5, 8), (9, 5)]
+
+
+def test_undeclared_columns_are_refused_before_anything_is_stored(spark, work_dir):
+    store = _store(spark, f"{work_dir}/undeclared")
+    before = _rows(store)
+    wrong = replace(ACCOUNT_ACTIVITY, features=ACCOUNT_RISK.features)
+    with pytest.raises(ValueError, match="undeclared columns"):
+        build_features(spark, _tx(spark), store, (Stage("wrong", (wrong,)),), T)
+    assert _rows(store) == before
+
+
+def test_daily_command_line_exports_the_newest_features(spark, work_dir, monkeypatch):
+    from lakeshelf.plans import daily
+    sent = []
+    monkeypatch.setattr(daily, "export_jdbc", lambda rows, target, mode: sent.append((rows.count(), target, mode)))
+    _tx(spark).write.parquet(f"{work_dir}/tx")
+    spark.createDataFrame([], "category string, export_category string, subcategory string").write.parquet(f"{work_dir}/map")
+    daily.main(["--env", "test", "--run-date", "2022-01-01", "--base-path", f"{work_dir}/lake", "--transactions", f"{work_dir}/tx",
+                "--category-map", f"{work_dir}/map", "--jdbc-url", "jdbc:example:features", "--jdbc-user", "writer"])
+    ((rows, target, mode),) = sent
+    assert (rows, target.url, target.table, target.user, mode) == (3, "jdbc:example:features", "account_features", "writer", "overwrite")

@@ -137,6 +137,9 @@ def test_backfill_rerun_replaces_only_its_month(spark, work_dir):
     after = sorted(map(tuple, store.read().collect()))
     assert after == [(1, datetime(2021, 2, 1), 1, Decimal(5)), (1, datetime(2021, 3, 1), 2, Decimal(10)),
                      (2, datetime(2021, 3, 1), 1, Decimal(0))]
+    # Accounts without transactions in a rerun month lose their row, also when none is left.
+    backfill(spark, spark.createDataFrame(late[:1], tx_schema), store, [datetime(2021, 3, 1)])
+    assert [tuple(r) for r in store.read().collect()] == [(1, datetime(2021, 2, 1), 1, Decimal(5))]
 
 
 def test_day_partitioned_store_reads_one_snapshot(spark, work_dir):
