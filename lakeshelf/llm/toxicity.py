@@ -142,7 +142,8 @@ def fit_from_labels(documents: DataFrame, labels: DataFrame, most: int = MAX_LAB
     by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
     sample = (usable.where("toxic = 0").orderBy(*by_hash).limit(most)
               .unionByName(usable.where("toxic = 1").orderBy(*by_hash).limit(most)))
-    return fit_toxicity(documents.select("doc_id", "text").join(sample, "doc_id"))
+    # The sample has at most twice ``most`` small rows, so it goes to the documents and no text is shuffled for it.
+    return fit_toxicity(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
