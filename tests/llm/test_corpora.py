@@ -134,3 +134,19 @@ def test_network_prefers_text_in_order(spark):
     for row in pseudo_likelihood.score_documents(frame).collect():
         found[row.doc_id].append((row.n_words, row.log_likelihood))
     assert found[1000] == found[1001] == [(0, 0.0)] and len(found) == 602
+
+
+def test_rare_words_have_probabilities_of_their_own(spark):
+    # Made-up words with one ending: "rarest" occurs once, "rarerest" 30 times, and neither has a symbol of its own.
+    common = [f"w{i}" for i in range(200)]
+    texts = [(i, " ".join(common)) for i in range(60)] + [(100 + i, "w1 w2 rarerest w3 w4") for i in range(30)]
+    texts += [(200, "w1 w2 rarest w3 w4"), (201, "w1 w2 w3 w4")]
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {row.doc_id: row.log_likelihood for row in pseudo_likelihood.score_documents(frame).collect()}
+    assert abs(found[100] - found[200] - np.log(30)) < 1e-6
+    counts = pseudo_likelihood.frequent_words(frame)
+    assert set(counts.frequent) == set(common) and sum(counts.endings) == 31
+    # The probabilities of all symbols at one place add up to 1.
+    network = pseudo_likelihood.Network(counts)
+    chances = [np.exp(pseudo_likelihood.word_likelihoods(network, np.array([0, 0, symbol, 0, 0]))[0]) for symbol in range(1, network.symbols)]
+    assert abs(sum(chances) - 1) < 1e-5
