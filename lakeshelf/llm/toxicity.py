@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -137,13 +137,19 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def fit_from_labels(documents: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> ToxicityModel:
-    """A model from at most ``most`` labelled documents of each class that are not held out."""
-    usable = labels.where(~held_out()).select("doc_id", "toxic")
+    """A model from at most ``most`` labelled documents of each class that are not held out.
+
+    Scores keep to the classes' shares among all usable labels, however many of each are left out.
+    """
+    usable = labels.where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    totals = {int(row["toxic"]): row["count"] for row in usable.groupBy("toxic").count().collect()}
     by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
     sample = (usable.where("toxic = 0").orderBy(*by_hash).limit(most)
               .unionByName(usable.where("toxic = 1").orderBy(*by_hash).limit(most)))
     # The sample has at most twice ``most`` small rows, so it goes to the documents and no text is shuffled for it.
-    return fit_toxicity(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+    model = fit_toxicity(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+    ordinary, toxic = (np.log(max(1.0, totals.get(label, 0) / most)) for label in (0, 1))
+    return replace(model, weights=(*model.weights[:-1], model.weights[-1] + float(toxic - ordinary)))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

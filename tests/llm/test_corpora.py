@@ -150,3 +150,12 @@ def test_rare_words_have_probabilities_of_their_own(spark):
     network = pseudo_likelihood.Network(counts)
     chances = [np.exp(pseudo_likelihood.word_likelihoods(network, np.array([0, 0, symbol, 0, 0]))[0]) for symbol in range(1, network.symbols)]
     assert abs(sum(chances) - 1) < 1e-5
+
+
+def test_toxicity_keeps_to_the_classes_shares(spark):
+    # Made-up texts that say nothing about their label, one in ten of which is toxic.
+    choose = random.Random(4)
+    rows = [(i, " ".join(choose.choices("abcdefgh", k=30)), int(i % 10 == 0)) for i in range(3000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_from_labels(frame, frame.select("doc_id", "toxic"), most=150)
+    assert 0.05 < np.mean([model.score(text) for _, text, _ in rows]) < 0.2
