@@ -85,15 +85,16 @@ class ItemSearch:
     def matches(self, text: str) -> dict[int, int]:
         """The items that occur in a normalized text, with their fewest edits."""
         best: dict[int, int] = {}
-        seen: dict[int, int] = {}
+        compared: set[tuple[int, int]] = set()
         for end, (size, places) in self._automaton.iter(text):
             for number, place in places:
                 masks, length, edits, own_runs = self._items[number]
                 start = end + 1 - size - place - edits
-                # Pieces of one occurrence point at nearly the same start: one comparison covers them.
-                if best.get(number, edits + 1) == 0 or start <= seen.get(number, start - 1):
+                # Pieces of one occurrence point at nearly the same start: one comparison covers edits + 1 starts.
+                start -= start % (edits + 1)
+                if best.get(number, edits + 1) == 0 or (number, start) in compared:
                     continue
-                seen[number] = start + edits
+                compared.add((number, start))
                 around = text[max(0, start):start + length + 3 * edits]
                 if len(own_runs & runs(around)) < len(own_runs) - RUN * edits:
                     continue

@@ -188,3 +188,11 @@ def test_benchmark_search_equals_edit_distance(spark):
     benchmark = spark.createDataFrame([*items, (77, None), (78, " ")], "item_id long, text string")
     assert {tuple(row) for row in decontamination.contaminated(frame, benchmark).collect()} == expected
     assert decontamination.contaminated(frame, benchmark.limit(0)).count() == 0
+
+
+def test_benchmark_search_finds_edited_copies_of_items_with_repeats():
+    # Pieces 0 and 3 of this made-up item are equal; the copy has one edit in each of pieces 0, 1 and 2.
+    item = "abcdefgh" + "ijklmnop" + "qrstuvwx" + "abcdefgh" + "yz012345"
+    copy = "abcdXfgh" + "ijklXnop" + "qrstXvwx" + "abcdefgh" + "yz012345"
+    search = decontamination.ItemSearch({0: item}, decontamination.ERROR_RATE)
+    assert search.matches("6789" * 10 + copy + "6789" * 10) == {0: 3}
