@@ -22,7 +22,7 @@ from lakeshelf.llm.url_rules import host_of
 #: Pages of a host that its wrapper is induced from at most, and the fewest that show what is constant.
 WRAPPER_PAGES, LEAST_PAGES = 8, 4
 TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 RAW = ("script", "style", "textarea", "title", "noscript", "template", "iframe", "svg")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
@@ -31,12 +31,14 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 ENDS_PARAGRAPH = set("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
                      "main menu nav ol p pre section table ul".split())
 SAME_ENDS = {"li", "dt", "dd", "tr", "td", "th", "option"}
-#: Elements, and words in a class, id or role, that mark what is not the article.
+#: Elements, and whole names in a class, id or role, that mark what is not the article.
 ASIDE_TAGS = {"nav", "footer", "aside", "form", "menu", "head", "button", "select", "dialog"}
 ASIDE_WORDS = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
                   "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice notices "
                   "popup promo related search share sharing sidebar social sponsor sponsored subscribe widget".split())
 ARTICLE = {"article", "main"}
+#: Parts of an article whose id only names their subject.
+TITLED = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class Element:
@@ -56,6 +58,8 @@ def parse(page: str) -> Element:
     """The tree of a page's block elements.  Inline elements only carry text on; scripts and styles are left out."""
     root = Element("", "", False)
     stack, pending, at = [root], [], 0
+    #: Every main element and outermost article, and the elements around it.
+    articles: list[tuple[Element, list[Element]]] = []
 
     def end_block() -> None:
         if text := " ".join(html.unescape("".join(pending)).split()):
@@ -90,18 +94,32 @@ def parse(page: str) -> Element:
                 break
         if tag in VOID:
             continue
-        names = " ".join(filter(None, (name for names in NAMES.findall(found[3]) for name in names))).lower()
+        named = [(kind.lower(), "".join(values).lower()) for kind, *values in NAMES.findall(found[3])]
         in_article = any(element.tag in ARTICLE for element in stack)
+        telling = " ".join(names for kind, names in named if not (kind == "id" and in_article and tag in TITLED))
         aside = (tag in ASIDE_TAGS or (tag == "header" and not in_article)
-                 or tag not in ("html", "body", *ARTICLE) and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names)))
-        element = Element(tag, f"{tag}.{names}", aside)
+                 or tag not in ("html", "body", *ARTICLE) and not ASIDE_WORDS.isdisjoint(telling.split()))
+        element = Element(tag, f"{tag}.{' '.join(names for _, names in named if names)}", aside)
+        if tag == "main" or tag == "article" and all(outer.tag != "article" for outer in stack):
+            articles.append((element, stack[1:]))
         stack[-1].children.append(element)
         stack.append(element)
     pending.append(page[at:] if "<" not in page[at:] else re.sub(r"<[a-zA-Z/!][^<]*$", "", page[at:]))
     end_block()
+    _keep_around_article(articles)
     return root
 
 
+def _keep_around_article(articles: list[tuple[Element, list[Element]]]) -> None:
+    """What holds the main element or the longest article is no aside, whatever its name; teasers may lie in asides."""
+    if any(outer.aside for _, around in articles for outer in around):
+        longest = max((pair for pair in articles if pair[0].tag == "article"), key=lambda pair: len(pair[0].text()), default=None)
+        for element, around in articles:
+            if element.tag == "main" or element is longest[0]:
+                for outer in around:
+                    outer.aside = outer.aside and outer.tag in ASIDE_TAGS - {"form"}
+
+
 def match_trees(left: Element, right: Element) -> tuple[int, list[tuple[Element, Element]]]:
     """Simple tree matching: the largest number of elements that pair up in order, and the pairs."""
     if left.label != right.label:

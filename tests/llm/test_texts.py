@@ -196,3 +196,12 @@ def test_benchmark_search_finds_edited_copies_of_items_with_repeats():
     copy = "abcdXfgh" + "ijklXnop" + "qrstXvwx" + "abcdefgh" + "yz012345"
     search = decontamination.ItemSearch({0: item}, decontamination.ERROR_RATE)
     assert search.matches("6789" * 10 + copy + "6789" * 10) == {0: 3}
+
+
+def test_names_do_not_drop_the_article_or_its_sections():
+    # Pages made up for this test.
+    story = '<article><h2 id="related-work">Related work</h2><section id="search"><p>How we searched</p></section><div class="ad">Buy</div></article>'
+    for name in ("has-sidebar", "sidebar"):
+        page = f'<body><div class="{name}">{story}</div><div class="related"><article>Teaser</article></div></body>'
+        assert html_text.main_text(page) == "Related work\nHow we searched"
+    assert html_text.main_text(f"<body><form id=page>{story}</form></body>") == "Related work\nHow we searched"
