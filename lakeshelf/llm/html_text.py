@@ -1,8 +1,8 @@
 """Main text of web pages, by wrappers induced from pages of the same host.
 
 Pages of a host are made from one template.  Aligning the element trees of some of them
-(simple tree matching) shows which elements always hold the same text: these are the
-template.  Elements whose text varies are its slots and hold content, unless their tag
+(simple tree matching) shows which elements hold the same text at the same place: those
+that most of the host's pages hold are the template.  Elements whose text varies are its slots and hold content, unless their tag
 or class says that they are navigation, adverts, comments and the like.
 """
 
@@ -12,15 +12,19 @@ import html
 import re
 import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf.llm.url_rules import host_of
+from lakeshelf.session import materialize
 
-#: Pages of a host that its wrapper is induced from at most, and the fewest that show what is constant.
-WRAPPER_PAGES, LEAST_PAGES = 8, 4
+#: Groups of a host's pages that two pages each are aligned from, and the fewest different pages that show what is constant.
+WRAPPER_SLOTS, LEAST_PAGES = 4, 4
+#: Share of a host's different pages that hold what belongs to its template.
+TEMPLATE_SHARE = 0.8
 TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.S)
 NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 RAW = ("script", "style", "textarea", "title", "noscript", "template", "iframe", "svg")
@@ -139,22 +143,28 @@ def match_trees(left: Element, right: Element) -> tuple[int, list[tuple[Element,
     return best[-1][-1][0] + 1, pairs
 
 
-def induce_wrapper(pages: list[str]) -> list[str]:
-    """Labels and texts of the elements that are the same in all of a host's pages; empty from too few pages."""
-    if len(pages) < LEAST_PAGES:
-        return []
-    first, *others = (parse(page) for page in pages)
-    constant: dict[int, int] = {}
-    elements: dict[int, Element] = {}
-    for other in others:
-        for mine, theirs in match_trees(first, other)[1]:
-            if (text := mine.text()) and text == theirs.text():
-                constant[id(mine)] = constant.get(id(mine), 0) + 1
-                elements[id(mine)] = mine
-    return sorted({f"{elements[key].label}\n{elements[key].text()}" for key, n in constant.items() if n == len(others)})
+def block_key(element: Element) -> int:
+    """A hash of an element's label and text."""
+    return int.from_bytes(blake2b(f"{element.label}\n{element.text()}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
+def block_keys(element: Element) -> set[int]:
+    """The keys of all elements with text in an element."""
+    keys = set()
+    for child in element.children:
+        if not isinstance(child, str) and child.text():
+            keys |= {block_key(child)} | block_keys(child)
+    return keys
+
+
+def induce_wrapper(pages: list[str]) -> list[int]:
+    """Keys of the elements that hold the same text at the same place of two pages, from pages of one host."""
+    trees = [parse(page) for page in pages]
+    return sorted({block_key(mine) for left, right in zip(trees, trees[1:]) for mine, theirs in match_trees(left, right)[1]
+                   if mine.tag and (text := mine.text()) and text == theirs.text()})
+
+
+def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     """The article's blocks in page order, a line each.
 
     An ``article`` or ``main`` element is content as a whole, but for asides in it.  In
@@ -167,11 +177,11 @@ def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
             if not isinstance(child, str) and not child.aside:
                 yield from [child] if child.tag in ARTICLE else articles(child)
 
-    def blocks(element: Element, template: frozenset[str]) -> Iterator[str]:
+    def blocks(element: Element, template: frozenset[int]) -> Iterator[str]:
         for child in element.children:
             if isinstance(child, str):
                 yield child
-            elif not child.aside and not (template and f"{child.label}\n{child.text()}" in template):
+            elif not child.aside and not (template and block_key(child) in template):
                 yield from blocks(child, template)
 
     if found := list(articles(root)):
@@ -180,30 +190,44 @@ def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
 
 
 def compressed(pages: DataFrame) -> DataFrame:
-    """page_id, url, host, a hash of the html (null for none) and the html compressed, as it is shuffled by host."""
-    rows = pages.select("page_id", "url", host_of(F.col("url")).alias("host"),
-                        F.when(F.col("html").isNotNull(), F.xxhash64("html")).alias("hash"),
-                        F.coalesce("html", F.lit("")).cast("binary").alias("html"))
+    """page_id, url, host, the html compressed, as it is shuffled by host, a hash of its text (null for none) and its elements' keys."""
+    rows = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pages = pa.array([zlib.compress(page, 1) for page in batch.column(4).to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pages], names=batch.schema.names)
+            packed, hashes, keys = [], [], []
+            for page in batch.column(3).to_pylist():
+                tree = parse(page)
+                packed.append(zlib.compress(page.encode(), 1))
+                hashes.append(block_key(tree) if tree.children else None)
+                keys.append(list(block_keys(tree)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(packed, pa.binary()), pa.array(hashes, pa.int64()),
+                                              pa.array(keys, pa.list_(pa.int64()))], names=["page_id", "url", "host", "html", "hash", "keys"])
 
-    return rows.mapInArrow(compress, rows.schema)
+    kind = rows.schema["page_id"].dataType.simpleString()
+    return rows.mapInArrow(compress, f"page_id {kind}, url string, host string, html binary, hash bigint, keys array<bigint>")
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """From :func:`compressed` pages, (host, template) from up to ``WRAPPER_PAGES`` different pages of each host, chosen by a hash of their html."""
-    samples = (pages.where("hash is not null").groupBy("host", F.pmod("hash", F.lit(WRAPPER_PAGES)).alias("slot"))
-               .agg(F.min("hash").alias("hash"), F.min_by("html", "hash").alias("html")))
+    """From :func:`compressed` pages, (host, template): keys of the elements that aligned pages share and most of the host's different pages hold."""
+    pages = pages.where("hash is not null")
+    # The first and last page of each slot: two different pages of a host are never both left out.
+    samples = (pages.groupBy("host", F.pmod("hash", F.lit(WRAPPER_SLOTS)).alias("slot"))
+               .agg(F.min("hash").alias("hash"), F.min_by("html", "hash").alias("html"),
+                    F.max("hash").alias("last_hash"), F.max_by("html", "hash").alias("last_html")))
 
     def induce(table: pa.Table) -> pa.Table:
-        by_hash = sorted(zip(table["hash"].to_pylist(), table["html"].to_pylist()))
-        return pa.table({"host": table["host"][:1], "template": pa.array([induce_wrapper([zlib.decompress(page).decode() for _, page in by_hash])],
-                                                                         pa.list_(pa.string()))})
+        html = dict(zip(table["hash"].to_pylist() + table["last_hash"].to_pylist(), table["html"].to_pylist() + table["last_html"].to_pylist()))
+        keys = induce_wrapper([zlib.decompress(html[key]).decode() for key in sorted(html)])
+        return pa.table({"host": pa.array(table["host"][:1].to_pylist() * len(keys), pa.string()), "key": pa.array(keys, pa.int64())})
 
-    return samples.groupBy("host").applyInArrow(induce, "host string, template array<string>").where(F.size("template") > 0)
+    different = pages.groupBy("host", "hash").agg(F.first("keys").alias("keys"))
+    # A null key counts the host's pages.
+    held = (different.select("host", F.explode(F.concat("keys", F.array(F.lit(None).cast("bigint")))).alias("key"))
+            .groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES * TEMPLATE_SHARE))
+    totals = held.where(F.col("key").isNull() & (F.col("n") >= LEAST_PAGES)).select("host", F.col("n").alias("pages"))
+    return (samples.groupBy("host").applyInArrow(induce, "host string, key bigint").join(held, ["host", "key"]).join(totals, "host")
+            .where(F.col("n") >= TEMPLATE_SHARE * F.col("pages")).groupBy("host").agg(F.collect_list("key").alias("template")))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -211,7 +235,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Repeated pages stay repeated.  Pages without a host share the empty one.
     """
-    rows = compressed(pages)
+    rows = materialize(compressed(pages))
     joined = rows.join(wrappers(rows), "host", "left").select("page_id", "url", "html", "template")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

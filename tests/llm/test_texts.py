@@ -205,3 +205,11 @@ def test_names_do_not_drop_the_article_or_its_sections():
         page = f'<body><div class="{name}">{story}</div><div class="related"><article>Teaser</article></div></body>'
         assert html_text.main_text(page) == "Related work\nHow we searched"
     assert html_text.main_text(f"<body><form id=page>{story}</form></body>") == "Related work\nHow we searched"
+
+
+def test_every_host_with_four_different_pages_has_a_template(spark):
+    # Made-up hosts: four stories each, one of them in many copies that differ only in a script.
+    pages = [(host * 100 + i, f"http://h{host}.example/", f"<body><div>Menu</div><div>Story {host} {min(i, 3)}</div><script>{i}</script></body>")
+             for host in range(20) for i in range(12)]
+    found = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {(row.page_id, row.text) for row in found} == {(host * 100 + i, f"Story {host} {min(i, 3)}") for host in range(20) for i in range(12)}
