@@ -167,8 +167,8 @@ def induce_wrapper(pages: list[str]) -> list[int]:
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     """The article's blocks in page order, a line each.
 
-    An ``article`` or ``main`` element is content as a whole, but for asides in it.  In
-    pages without one, everything is content that is neither an aside nor in ``template``.
+    Content is what is neither in ``template`` nor an aside, in the page's ``article`` or ``main``
+    elements if it has any.  An article that is all template is the host's only one and stays.
     """
     root = parse(page)
 
@@ -185,7 +185,8 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
                 yield from blocks(child, template)
 
     if found := list(articles(root)):
-        return "\n".join(block for article in found for block in blocks(article, frozenset()))
+        own = [block for article in found for block in blocks(article, template)]
+        return "\n".join(own or [block for article in found for block in blocks(article, frozenset())])
     return "\n".join(blocks(root, template))
 
 

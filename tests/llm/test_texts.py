@@ -213,3 +213,10 @@ def test_every_host_with_four_different_pages_has_a_template(spark):
              for host in range(20) for i in range(12)]
     found = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     assert {(row.page_id, row.text) for row in found} == {(host * 100 + i, f"Story {host} {min(i, 3)}") for host in range(20) for i in range(12)}
+
+
+def test_templates_reach_into_articles(spark):
+    # Made-up pages with a sign-up line under a neutral class in each article.
+    pages = [(i, "http://a.example/", f'<body><article><p>Story {i}</p><div class="box">Join our list</div></article></body>') for i in range(6)]
+    found = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {(row.page_id, row.text) for row in found} == {(i, f"Story {i}") for i in range(6)}
