@@ -3,8 +3,9 @@
 Each model gives a word the probability that its class supports: the number of
 different words it was seen after, less a discount.  What the discounts free is
 shared out by counts over both classes together, so an expression too rare to tell
-the classes apart gets nearly the same probability from either.  A text is judged by
-its log-likelihood ratio per word, over the whole text and over its most toxic words;
+the classes apart gets nearly the same probability from either.  Words are looked at alone
+and given the word before them, so expressions made of ordinary words count too.  A text is
+judged by its log-likelihood ratios per word, over the whole text and over its most toxic words;
 a logistic fit on labelled texts that the counts have not seen turns that into a score.
 """
 
@@ -16,6 +17,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,19 +31,41 @@ CALIBRATION_SHARE = 4
 REJECTED_FROM = 0.7
 #: Numbers of most toxic words whose mean ratio is looked at.
 WORST = (1, 2, 4)
+#: What is taken off every count of a pair of words.
+PAIR_DISCOUNT = 0.75
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-likelihood ratios (toxic to ordinary) by word, relative to an unknown word, and the logistic fit."""
+    """Log-likelihood ratios (toxic to ordinary) by word, relative to an unknown word, and by pair of words, and the logistic fit.
 
-    ratios: dict[str, float]
+    A pair's key is the first word's number times the number of words, plus the second word's number.
+    """
+
+    numbers: dict[str, int]
+    ratios: np.ndarray
+    pair_keys: np.ndarray
+    pair_ratios: np.ndarray
     weights: tuple[float, ...]
 
+    def word_ratios(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ratio of each word of a text, alone and after the word before it."""
+        unknown = len(self.numbers)
+        words = np.array([self.numbers.get(word, unknown) for word in WORD.findall(text.lower())] or [unknown], np.int64)
+        alone = self.ratios[words]
+        ratios = alone.copy()
+        if len(self.pair_keys) and len(words) > 1:
+            keys = np.where((words[:-1] < unknown) & (words[1:] < unknown), words[:-1] * unknown + words[1:], -1)
+            places = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+            ratios[1:] = np.where(self.pair_keys[places] == keys, self.pair_ratios[places], ratios[1:])
+        return alone, ratios
+
     def features(self, text: str) -> list[float]:
-        ratios = np.array([self.ratios.get(word, 0.0) for word in WORD.findall(text.lower())] or [0.0])
-        worst = -np.sort(-ratios)[:max(WORST)]
-        return [*(float(worst[:n].sum() / n) for n in WORST), float(ratios.mean()), 1.0]
+        values = []
+        for ratios in self.word_ratios(text):
+            worst = -np.sort(-ratios)[:max(WORST)]
+            values += [*(float(worst[:n].sum() / n) for n in WORST), float(ratios.mean())]
+        return [*values, 1.0]
 
     def score(self, text: str) -> float:
         return float(1 / (1 + np.exp(-np.dot(self.features(text), self.weights))))
@@ -70,6 +94,25 @@ def word_ratios(words: list[str], ordinary: np.ndarray, toxic: np.ndarray) -> di
     return dict(zip(words, ratios.tolist()))
 
 
+def pair_ratios(pairs: pa.Table, contexts: pa.Table, word_ratio: np.ndarray) -> np.ndarray:
+    """Log ratio of the two models' probabilities for the second word of each pair, given the first.
+
+    What the discounts free in a class is shared out by the pair's counts over both
+    classes, and leans to one class as much as the second word alone does.
+    """
+    place = pc.index_in(pairs["before"], value_set=contexts["before"].combine_chunks()).to_numpy()
+    of_context = {name: contexts[name].to_numpy()[place].astype(float) for name in contexts.column_names if name != "before"}
+    counts = {name: pairs[name].to_numpy().astype(float) for name in ("ordinary", "toxic")}
+    shared = (counts["ordinary"] + counts["toxic"]) / (of_context["ordinary"] + of_context["toxic"])
+    logs = {}
+    for name, lean in (("ordinary", -0.5), ("toxic", 0.5)):
+        total, freed = of_context[name], PAIR_DISCOUNT * of_context[f"{name}_words"]
+        backed_off = shared * np.exp(lean * word_ratio)
+        own = np.maximum(counts[name] - PAIR_DISCOUNT, 0) + freed * backed_off
+        logs[name] = np.log(np.where(total > 0, own / np.maximum(total, 1), backed_off))
+    return logs["toxic"] - logs["ordinary"]
+
+
 def _logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
     """Weights of a lightly regularised logistic regression (Newton's method)."""
     weights = np.zeros(features.shape[1])
@@ -93,13 +136,27 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     pairs = (rows.where(~F.col("calibration")).select("toxic", words.alias("words"))
              .select("toxic", F.explode(F.transform("words", lambda w, i: F.struct(
                  w.alias("word"), F.get("words", i - 1).alias("before")))).alias("pair")))
-    counts = (pairs.groupBy("pair.word", "pair.before").agg(
-                  F.max(1 - F.col("toxic")).alias("ordinary"), F.max("toxic").alias("toxic"))
-              .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    pairs = materialize(pairs.groupBy("pair.word", "pair.before").agg(
+        F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic")))
+    seen = [F.count_if(F.col(name) > 0) for name in ("ordinary", "toxic")]
+    counts = (pairs.groupBy("word").agg(seen[0].alias("ordinary"), seen[1].alias("toxic"))
               .where("ordinary + toxic > 1").toArrow())
     ratios = word_ratios(counts["word"].to_pylist(), *(counts[name].to_numpy().astype(np.int64)
                                                        for name in ("ordinary", "toxic")))
-    model = ToxicityModel(ratios, ())
+    # Pairs seen once are too rare to tell the classes apart, as words are.
+    repeated = pairs.where("before is not null and ordinary + toxic > 1").toArrow()
+    contexts = (pairs.where("before is not null").groupBy("before").agg(
+        F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"),
+        seen[0].alias("ordinary_words"), seen[1].alias("toxic_words")).where("ordinary + toxic > 1").toArrow())
+    words = pc.unique(pa.chunked_array([*counts["word"].chunks, *repeated["word"].chunks, *repeated["before"].chunks], pa.string()))
+    names = words.to_pylist()
+    by_word = np.array([*(ratios.get(word, 0.0) for word in names), 0.0])
+    before, after = (pc.index_in(repeated[name], value_set=words).to_numpy().astype(np.int64) for name in ("before", "word"))
+    keys = before * len(names) + after
+    order = np.argsort(keys)
+    # Without texts of both classes no pair tells them apart.
+    by_pair = pair_ratios(repeated, contexts, by_word[after]) if ratios else np.zeros(len(keys))
+    model = ToxicityModel({word: i for i, word in enumerate(names)}, by_word, keys[order], by_pair[order].astype(np.float32), ())
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,8 +166,8 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
 
     sample = (rows.where("calibration").select("toxic", "text")
               .mapInArrow(features, "toxic int, features array<double>").toArrow())
-    values = np.array(sample["features"].to_pylist(), dtype=float).reshape(-1, len(WORST) + 2)
-    return ToxicityModel(ratios, _logistic(values, sample["toxic"].to_numpy().astype(float)))
+    values = np.array(sample["features"].to_pylist(), dtype=float).reshape(-1, 2 * len(WORST) + 3)
+    return replace(model, weights=_logistic(values, sample["toxic"].to_numpy().astype(float)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:

@@ -159,3 +159,17 @@ def test_toxicity_keeps_to_the_classes_shares(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit_from_labels(frame, frame.select("doc_id", "toxic"), most=150)
     assert 0.05 < np.mean([model.score(text) for _, text, _ in rows]) < 0.2
+
+
+def test_toxic_expressions_of_ordinary_words(spark):
+    # Made-up texts: "ka" and "ko" are in all of them, and only in toxic ones does "ko" follow "ka".
+    choose = random.Random(12)
+
+    def text(toxic):
+        words = [f"{choose.choice('bcdfg')}{choose.choice('aeiou')}" for _ in range(30)]
+        words[5:5] = ["ka", "ko"] if toxic else ["ko", "ka"]
+        return " ".join(words)
+
+    train = [(i, text(i % 2), i % 2) for i in range(1500)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(train, "doc_id long, text string, toxic int"))
+    assert sum((model.score(text(i % 2)) >= 0.5) == i % 2 for i in range(200)) > 190
