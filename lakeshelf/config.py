@@ -98,6 +98,8 @@ class Settings:
     table_format: str = "parquet"
     feature_db: str = "feature_store"
     target_db: str = "target_store"
+    #: Whether tables are registered in the catalog or live at their paths only.
+    register_tables: bool = True
 
     def __post_init__(self):
         if self.env not in ENVIRONMENTS:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 from datetime import datetime
-from typing import Sequence
+from typing import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,23 +138,27 @@ def drop_from_catalog(catalog: DataFrame, entity: Entity, names: Sequence[str])
     return catalog.where(~((F.col("entity") == entity.name) & F.col("feature").isin(list(names))))
 
 
-def metadata_for_export(catalog: DataFrame, category_map: DataFrame) -> DataFrame:
-    """Catalog rows renamed for export, with categories mapped where a mapping exists.
+#: Names that catalog fields get in exported metadata, unless a job sets others.
+METADATA_FIELDS = {"feature": "id", "description": "title", "feature_template": "master_feature"}
 
-    ``feature`` becomes ``id``, ``description`` ``title`` and
-    ``feature_template`` ``master_feature``.  The mapping is a small
-    dimension; unmapped categories stay as they are with a null subcategory.
+
+def metadata_for_export(catalog: DataFrame, category_map: DataFrame, fields: Mapping[str, str] = METADATA_FIELDS) -> DataFrame:
+    """Catalog rows with ``fields`` renamed for export, and categories mapped where a mapping exists.
+
+    The mapping is a small dimension; unmapped categories stay as they are with a null subcategory.
     """
     from lakeshelf.functions.joins import join_dimension
     rows = catalog.select("entity", "feature", "feature_template", "description", "category",
                           "time_window", "tags").dropDuplicates(["entity", "feature"])
     mapping = category_map.select("category", "export_category", "subcategory")
     mapped = join_dimension(rows, mapping, "category", "left")
+    unknown = sorted(set(fields) - set(rows.columns))
+    if unknown:
+        raise ValueError(f"metadata names are given for unknown catalog fields {unknown}")
     return mapped.select(
-        "entity", F.col("feature").alias("id"), F.col("description").alias("title"),
-        F.col("feature_template").alias("master_feature"),
+        "entity", "feature", "description", "feature_template",
         F.when(F.col("export_category").isNotNull(), F.col("export_category")).otherwise(F.col("category"))
         .alias("category"),
         F.when(F.col("export_category").isNotNull(), F.col("subcategory")).alias("subcategory"),
         "time_window", "tags",
-    )
+    ).withColumnsRenamed(dict(fields))

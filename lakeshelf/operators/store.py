@@ -95,10 +95,19 @@ class FeatureStore:
     def _state_files(self) -> list[str]:
         return [n for n in list_children(self.spark, f"{self.path}/{SCHEMA_DIR}") if n.endswith(".json")]
 
-    def _state(self) -> dict | None:
-        """The newest state: column list, partition size, and which write holds each partition."""
-        files = self._state_files()
-        return json.loads(read_text(self.spark, f"{self.path}/{SCHEMA_DIR}/{files[-1]}")) if files else None
+    def _state(self, version: int | None = None) -> dict | None:
+        """The state of a version (by default the newest): column list, partition size, and which write holds each partition."""
+        files = self._state_files() if version is None else [f"{version:08d}.json"]
+        text = read_text(self.spark, f"{self.path}/{SCHEMA_DIR}/{files[-1]}") if files else None
+        return json.loads(text) if text else None
+
+    def versions(self) -> list[int]:
+        """Numbers of all versions, from 1; every write makes one and readers use the last."""
+        return [int(name.split(".")[0]) for name in self._state_files()]
+
+    def writes(self, version: int) -> dict[str, str]:
+        """The write that each partition's rows are from in a version."""
+        return self._state(version)["writes"]
 
     def schema(self) -> StructType | None:
         state = self._state()
@@ -120,10 +129,10 @@ class FeatureStore:
 
     # Reads ---------------------------------------------------------------------------
 
-    def _read_partitioned(self) -> DataFrame:
-        state = self._state()
+    def _read_partitioned(self, version: int | None = None) -> DataFrame:
+        state = self._state(version)
         if state is None:
-            raise FileNotFoundError(f"no feature store at {self.path}")
+            raise FileNotFoundError(f"no feature store at {self.path}" + (f" in version {version}" if version else ""))
         full = StructType(StructType.fromJson(state["schema"]).fields
                           + [StructField(name, StringType(), True) for name in (PARTITION, WRITE)])
         folders = [f"{self.data_path}/{PARTITION}={part}/{WRITE}={write}" for part, write in sorted(state["writes"].items())]
@@ -131,9 +140,18 @@ class FeatureStore:
             return self.spark.createDataFrame([], full).drop(WRITE)
         return self.spark.read.schema(full).option("basePath", self.data_path).parquet(*folders).drop(WRITE)
 
-    def read(self) -> DataFrame:
-        """All stored rows under the recorded column list."""
-        return self._read_partitioned().drop(PARTITION)
+    def read(self, version: int | None = None) -> DataFrame:
+        """All rows of a version (by default the newest) under its recorded column list."""
+        return self._read_partitioned(version).drop(PARTITION)
+
+    def keys_of_writes(self) -> DataFrame:
+        """The keys of all rows ever written that some version holds, with their ``snapshot_part`` and ``write``."""
+        folders = {f"{self.data_path}/{PARTITION}={part}/{WRITE}={write}" for v in self.versions() for part, write in self.writes(v).items()}
+        fields = [StructField(self.entity.id_column, self.entity.id_type), StructField(self.entity.time_column, self.entity.time_type),
+                  StructField(PARTITION, StringType()), StructField(WRITE, StringType())]
+        if not folders:
+            return self.spark.createDataFrame([], StructType(fields))
+        return self.spark.read.schema(StructType(fields)).option("basePath", self.data_path).parquet(*sorted(folders))
 
     def read_at(self, snapshot) -> DataFrame:
         """Rows of one snapshot time, reading only that snapshot's partition."""

@@ -1,7 +1,7 @@
 """The target store: per-entity labelled events and the shared target enum.
 
 ``init_targets_table`` and ``init_targets_enum_table`` create the empty tables
-(in the catalog, or at a path only); a second call fails unless asked to skip
+(in the catalog, or at a path only if ``Settings.register_tables`` is off); a second call fails unless asked to skip
 existing tables.  ``load_targets`` validates raw events, quarantines the bad
 ones with a reason and appends the new valid ones, so loading the same input
 again adds nothing.
@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeshelf.config import ACCOUNT, Entity, Settings
@@ -34,6 +35,7 @@ def init_targets_table(spark: SparkSession, settings: Settings, entity: Entity =
     """Create the database if missing and the entity's empty target table."""
     tables = CatalogTables(spark, settings)
     identifier = settings.target_table(entity)
+    tables.create_database(identifier)
     tables.create(identifier, target_table_schema(entity), if_not_exists=if_not_exists)
     return identifier
 
@@ -42,6 +44,7 @@ def init_targets_enum_table(spark: SparkSession, settings: Settings, if_not_exis
     """Create the empty shared target enum."""
     tables = CatalogTables(spark, settings)
     identifier = settings.target_enum_table()
+    tables.create_database(identifier)
     tables.create(identifier, TARGET_ENUM_SCHEMA, if_not_exists=if_not_exists)
     return identifier
 
@@ -80,3 +83,24 @@ def load_targets(spark: SparkSession, settings: Settings, raw: DataFrame, enum:
     if quarantined:
         bad.write.mode("errorifexists").parquet(f"{quarantine}/load-{uuid.uuid4().hex[:12]}")
     return appended, quarantined
+
+
+def target_summary(spark: SparkSession, settings: Settings, entity: Entity = ACCOUNT) -> DataFrame:
+    """What the target store holds of every target in the enum, also of those without events."""
+    tables = CatalogTables(spark, settings)
+    time = entity.time_column
+    held = tables.read(settings.target_table(entity)).groupBy("target_id").agg(
+        F.count("*").alias("events"), F.count_distinct(entity.id_column).alias("entities"),
+        F.min(time).alias("first_event"), F.max(time).alias("last_event"))
+    return tables.read(settings.target_enum_table()).join(held, "target_id", "left").select(
+        "target_id", "description", F.coalesce("events", F.lit(0)).alias("event_count"),
+        F.coalesce("entities", F.lit(0)).alias(f"{entity.name}_count"), "first_event", "last_event")
+
+
+TARGET_SUMMARY_SQL = """
+SELECT t.target_id, t.description, count(e.event_time) AS event_count, count(DISTINCT e.account_id) AS account_count,
+       min(e.event_time) AS first_event, max(e.event_time) AS last_event
+FROM target_types t LEFT JOIN (SELECT DISTINCT account_id, event_time, target_id FROM target_events WHERE event_time IS NOT NULL) e
+  ON e.target_id = t.target_id
+GROUP BY t.target_id, t.description
+"""

@@ -9,6 +9,7 @@ it, with its declared schema, in a small, append-only version list
 always take the newest recorded version, so a failed rewrite leaves the old
 rows readable and unchanged; appends add files to the current version.  The
 path is the source of truth: a new session re-registers the table from it.
+With ``Settings.register_tables`` off, tables live at their paths only.
 
 Concurrency: one writer per table at a time.  Old versions are kept; removing
 them is left to the storage retention policy.
@@ -160,6 +161,8 @@ class CatalogTables:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
 
     def _register(self, identifier: str, location: str, schema: StructType) -> None:
+        if not self.settings.register_tables:
+            return
         self.create_database(identifier)
         name = self.name(identifier)
         if self.spark.catalog.tableExists(name):
@@ -260,6 +263,8 @@ class CatalogTables:
         location = self.current_location(identifier)
         if location is None:
             raise FileNotFoundError(f"no table {self.name(identifier)} at {self.path(identifier)}")
+        if not self.settings.register_tables:
+            return
         schema = self.declared_schema(identifier)
         name = self.name(identifier)
         registered = None
@@ -271,6 +276,9 @@ class CatalogTables:
 
     def read(self, identifier: str) -> DataFrame:
         """Read a table by logical identifier, resolved for the environment."""
+        if not self.settings.register_tables and self.exists(identifier):
+            schema = nullable(self.declared_schema(identifier).fields)
+            return self.spark.read.schema(schema).parquet(self.current_location(identifier))
         self.ensure_registered(identifier)
         return self.spark.table(self.name(identifier))
 
