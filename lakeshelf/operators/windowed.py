@@ -16,7 +16,7 @@ so a hot id is cut down inside each task before any shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import Callable, Sequence
 
@@ -150,6 +150,11 @@ class WindowedFrame:
         ts = time_literal(self.snapshot, self.df.schema[self.time_column].dataType)
         return result.select(idc, ts.alias(tsc), *others)
 
+    def narrowed(self, columns: Sequence[str]) -> "WindowedFrame":
+        """The same rows with the key, the event time, the window flags and ``columns`` only."""
+        wanted = {*self.entity.key, self.time_column, *columns, *map(window_column, self.windows)}
+        return replace(self, df=self.df.select(*[name for name in self.df.columns if name in wanted]))
+
     def cache(self) -> "WindowedFrame":
         return WindowedFrame(self.df.persist(), self.entity, self.time_column, self.windows, self.snapshot)
 

@@ -1,19 +1,21 @@
 """Features over many snapshots at once: rolling daily snapshots and monthly backfills.
 
-Each transaction is copied to the snapshots whose window holds it (a literal
-list of snapshot times, no join), then one aggregation by (account, snapshot)
+Each transaction, or each account's day, is copied to the snapshots whose window holds it (a
+literal list of snapshot times, no join), then one aggregation by (account, snapshot)
 computes every snapshot.  Each snapshot only sees transactions before it, so
 later rows never change an earlier snapshot.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, time, timedelta
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeshelf.config import ACCOUNT
+from lakeshelf.config import ACCOUNT, parse_duration, to_datetime
+from lakeshelf.functions.time import time_literal
 from lakeshelf.operators.fill import fillna_with
 from lakeshelf.operators.store import FeatureStore
 from lakeshelf.operators.timestamps import day_starts, expand_to_snapshots, month_starts
@@ -29,10 +31,22 @@ DAILY_LAST = "2021-12-31"
 
 
 def activity_at_snapshots(tx: DataFrame, snapshots: Sequence[datetime], window: str) -> DataFrame:
-    """Count and spend (0 if none) over ``window`` before each snapshot, for every account active in it."""
-    expanded = expand_to_snapshots(tx, ACCOUNT, TIME, snapshots, (window,))
+    """Count and spend (0 if none) over ``window`` before each snapshot, for every account active in it.
+
+    If all snapshots are midnights and the window is whole days, an account's rows are totalled by day
+    before days are copied to the snapshots that cover them.
+    """
+    length, moments = parse_duration(window), [to_datetime(snapshot) for snapshot in snapshots]
+    t = F.col(TIME)
+    rows = tx.where((t >= time_literal(min(moments) - length)) & (t < time_literal(max(moments))) & F.col("account_id").isNotNull())
+    if length % timedelta(days=1) or any(moment.time() != time.min for moment in moments):
+        totals = rows.select("account_id", TIME, F.lit(1).cast("bigint").alias("n"), "amount")
+    else:
+        totals = (rows.groupBy("account_id", F.to_date(t).cast("timestamp_ntz").alias(TIME))
+                  .agg(F.count("*").alias("n"), F.sum("amount").cast(tx.schema["amount"].dataType).alias("amount")))
+    expanded = expand_to_snapshots(totals, ACCOUNT, TIME, snapshots, (window,))
     features = make_windowed(expanded, ACCOUNT, TIME, (window,)).time_windowed(
-        count_rows("txn_count_{time_window}"), sum_of("spend_{time_window}", "amount"))
+        sum_of("txn_count_{time_window}", "n"), sum_of("spend_{time_window}", "amount"))
     return fillna_with(features, {f"spend_{window}": "0"})
 
 

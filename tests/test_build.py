@@ -139,3 +139,22 @@ def test_daily_command_line_exports_the_newest_features(spark, work_dir, monkeyp
                 "--category-map", f"{work_dir}/map", "--jdbc-url", "jdbc:example:features", "--jdbc-user", "writer"])
     ((rows, target, mode),) = sent
     assert (rows, target.url, target.table, target.user, mode) == (3, "jdbc:example:features", "account_features", "writer", "overwrite")
+
+
+def test_a_shared_source_is_kept_with_the_needed_columns_only(spark, work_dir, monkeypatch):
+    from lakeshelf.operators.windowed import WindowedFrame
+    kept = []
+    cache = WindowedFrame.cache
+    monkeypatch.setattr(WindowedFrame, "cache", lambda frame: kept.append(frame.df.columns) or cache(frame))
+    store = FeatureStore(spark, f"{work_dir}/store", ACCOUNT)
+    build_features(spark, _tx(spark), store, STAGES, T)
+    assert [set(columns) for columns in kept] == [
+        {"account_id", "timestamp", "txn_time", "status", "amount", "channel", "in_14d", "in_30d", "in_90d"}]
+
+
+def test_a_refused_group_is_not_registered(spark, work_dir):
+    registry = FeatureRegistry(spark, Settings(base_path=work_dir))
+    wrong = replace(ACCOUNT_RISK, compute=ACCOUNT_ACTIVITY.compute)
+    with pytest.raises(ValueError, match="does not match its declaration"):
+        build_features(spark, _tx(spark), FeatureStore(spark, f"{work_dir}/store", ACCOUNT), (Stage("wrong", (wrong,)),), T, catalog=registry)
+    assert not registry.exists()
