@@ -29,6 +29,8 @@ GROUP_DOCUMENTS = 8192
 BLOCK_ITEMS = 256
 #: Documents in a block of a posting list, on average.
 BLOCK_DOCUMENTS = 64
+#: Terms that a task gathers before it passes them on.
+FOUND_TERMS = 100_000
 #: Numbers that stand for a document when documents are compared.
 SKETCH = 32
 #: A term is a run of letters, digits and characters beyond ASCII.  The empty term stands for the whole text.
@@ -48,21 +50,25 @@ def count_terms(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
+            start, sizes = 0, []
             found: list[bytes] = []
             times: list[int] = []
-            sizes, lengths = [], []
-            for text in batch.column(1):
+            for end, text in enumerate(batch.column(1), 1):
                 counts = Counter((text.as_py() or "").encode().translate(_PLAIN).split())
-                lengths.append(sum(counts.values()))
                 if counts:
-                    counts[b""] = lengths[-1]
+                    counts[b""] = sum(counts.values())
                 sizes.append(len(counts))
                 found += counts
                 times += counts.values()
-            place = np.repeat(np.arange(len(batch)), sizes)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row + place), batch.column(0).take(pa.array(place)), pa.array(np.array(lengths, np.int64)[place]),
-                 pa.array(found, pa.binary()).cast(pa.string()), pa.array(times, pa.int64())], names=["row", "id", "n", "term", "tf"])
+                if len(found) < FOUND_TERMS and end < len(batch):
+                    continue
+                place = np.repeat(np.arange(len(sizes)), sizes)
+                tf = np.array(times, dtype=np.int64)
+                n = tf[np.cumsum(sizes) - 1][place] if len(tf) else tf  # the empty term comes last
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row + start + place), batch.column(0).take(pa.array(start + place)), pa.array(n),
+                     pa.array(found, pa.binary()).cast(pa.string()), pa.array(tf)], names=["row", "id", "n", "term", "tf"])
+                start, sizes, found, times = end, [], [], []
             row += len(batch)
 
     kind = texts.schema["id"].dataType.simpleString()
