@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import html
 import re
-import zlib
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -18,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshelf.functions.joins import join_dimension
 from lakeshelf.llm.url_rules import host_of
 from lakeshelf.session import materialize
 
@@ -42,7 +42,10 @@ ASIDE_WORDS = set("ad ads advert advertisement adverts banner breadcrumb breadcr
                   "popup promo related search share sharing sidebar social sponsor sponsored subscribe widget".split())
 ARTICLE = {"article", "main"}
 #: Parts of an article whose id only names their subject.
-TITLED = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+TITLED = {"section", *HEADINGS}
+#: Elements inside each other that are told apart; what is nested deeper belongs to the last of them.
+DEEPEST = 256
 
 
 class Element:
@@ -62,6 +65,7 @@ def parse(page: str) -> Element:
     """The tree of a page's block elements.  Inline elements only carry text on; scripts and styles are left out."""
     root = Element("", "", False)
     stack, pending, at = [root], [], 0
+    deeper: list[str] = []  # open elements too deep to be told from the one around them
     #: Every main element and outermost article, and the elements around it.
     articles: list[tuple[Element, list[Element]]] = []
 
@@ -84,8 +88,13 @@ def parse(page: str) -> Element:
             at = end.end() if end else len(page)
             continue
         end_block()
+        if closing and tag in deeper:
+            while deeper.pop() != tag:
+                pass
+            continue
         if closing:
             if any(element.tag == tag for element in stack[1:]):
+                deeper.clear()
                 while stack.pop().tag != tag:
                     pass
             continue
@@ -98,6 +107,9 @@ def parse(page: str) -> Element:
                 break
         if tag in VOID:
             continue
+        if len(stack) == DEEPEST:
+            deeper.append(tag)
+            continue
         named = [(kind.lower(), "".join(values).lower()) for kind, *values in NAMES.findall(found[3])]
         in_article = any(element.tag in ARTICLE for element in stack)
         telling = " ".join(names for kind, names in named if not (kind == "id" and in_article and tag in TITLED))
@@ -177,71 +189,79 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
             if not isinstance(child, str) and not child.aside:
                 yield from [child] if child.tag in ARTICLE else articles(child)
 
-    def blocks(element: Element, template: frozenset[int]) -> Iterator[str]:
-        for child in element.children:
+    def constant(child: Element | str) -> bool:
+        return not isinstance(child, str) and (child.aside or block_key(child) in template)
+
+    def blocks(element: Element, template: frozenset[int], in_article: bool = False) -> Iterator[str]:
+        for child, following in zip(element.children, [*element.children[1:], None]):
             if isinstance(child, str):
                 yield child
-            elif not child.aside and not (template and block_key(child) in template):
-                yield from blocks(child, template)
+            elif child.aside:
+                continue
+            elif in_article and template and child.tag in HEADINGS and following is not None and not constant(following):
+                yield from blocks(child, frozenset())  # articles may share headings over texts of their own
+            elif not template or block_key(child) not in template:
+                yield from blocks(child, template, in_article)
 
     if found := list(articles(root)):
-        own = [block for article in found for block in blocks(article, template)]
+        own = [block for article in found for block in blocks(article, template, True)]
         return "\n".join(own or [block for article in found for block in blocks(article, frozenset())])
     return "\n".join(blocks(root, template))
 
 
-def compressed(pages: DataFrame) -> DataFrame:
-    """page_id, url, host, the html compressed, as it is shuffled by host, a hash of its text (null for none) and its elements' keys."""
-    rows = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
+def described(pages: DataFrame) -> DataFrame:
+    """host, page (a hash of the html), a hash of the page's text (null for none) and its elements' keys."""
+    rows = pages.select("host", F.xxhash64("html").alias("page"), "html")
 
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed, hashes, keys = [], [], []
-            for page in batch.column(3).to_pylist():
-                tree = parse(page)
-                packed.append(zlib.compress(page.encode(), 1))
-                hashes.append(block_key(tree) if tree.children else None)
-                keys.append(list(block_keys(tree)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(packed, pa.binary()), pa.array(hashes, pa.int64()),
-                                              pa.array(keys, pa.list_(pa.int64()))], names=["page_id", "url", "host", "html", "hash", "keys"])
+            trees = [parse(page) for page in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array([block_key(tree) if tree.children else None for tree in trees], pa.int64()),
+                 pa.array([list(block_keys(tree)) for tree in trees], pa.list_(pa.int64()))], names=["host", "page", "hash", "keys"])
 
-    kind = rows.schema["page_id"].dataType.simpleString()
-    return rows.mapInArrow(compress, f"page_id {kind}, url string, host string, html binary, hash bigint, keys array<bigint>")
+    return rows.mapInArrow(describe, "host string, page bigint, hash bigint, keys array<bigint>")
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """From :func:`compressed` pages, (host, template): keys of the elements that aligned pages share and most of the host's different pages hold."""
-    pages = pages.where("hash is not null")
+    """(host, template): keys of the elements that aligned pages share and most of the host's different pages hold.
+
+    All pages are counted by their elements' keys.  Only the html of the few that are aligned is fetched.
+    """
+    facts = materialize(described(pages)).where("hash is not null")
     # The first and last page of each slot: two different pages of a host are never both left out.
-    samples = (pages.groupBy("host", F.pmod("hash", F.lit(WRAPPER_SLOTS)).alias("slot"))
-               .agg(F.min("hash").alias("hash"), F.min_by("html", "hash").alias("html"),
-                    F.max("hash").alias("last_hash"), F.max_by("html", "hash").alias("last_html")))
+    ends = [F.struct(which("hash").alias("hash"), by("page", "hash").alias("page")) for which, by in ((F.min, F.min_by), (F.max, F.max_by))]
+    samples = (facts.groupBy("host", F.pmod("hash", F.lit(WRAPPER_SLOTS)).alias("slot")).agg(F.array(*ends).alias("ends"))
+               .select("host", F.explode("ends").alias("end")).select("host", "end.*").distinct())
+    found = (join_dimension(pages.withColumn("page", F.xxhash64("html")), samples, ["host", "page"], "inner")
+             .groupBy("host", "hash").agg(F.min("html").alias("html")))
 
     def induce(table: pa.Table) -> pa.Table:
-        html = dict(zip(table["hash"].to_pylist() + table["last_hash"].to_pylist(), table["html"].to_pylist() + table["last_html"].to_pylist()))
-        keys = induce_wrapper([zlib.decompress(html[key]).decode() for key in sorted(html)])
+        keys = induce_wrapper(table.sort_by("hash")["html"].to_pylist())
         return pa.table({"host": pa.array(table["host"][:1].to_pylist() * len(keys), pa.string()), "key": pa.array(keys, pa.int64())})
 
-    different = pages.groupBy("host", "hash").agg(F.first("keys").alias("keys"))
+    different = facts.groupBy("host", "hash").agg(F.first("keys").alias("keys"))
     # A null key counts the host's pages.
     held = (different.select("host", F.explode(F.concat("keys", F.array(F.lit(None).cast("bigint")))).alias("key"))
             .groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES * TEMPLATE_SHARE))
     totals = held.where(F.col("key").isNull() & (F.col("n") >= LEAST_PAGES)).select("host", F.col("n").alias("pages"))
-    return (samples.groupBy("host").applyInArrow(induce, "host string, key bigint").join(held, ["host", "key"]).join(totals, "host")
+    return (found.groupBy("host").applyInArrow(induce, "host string, key bigint").join(held, ["host", "key"]).join(totals, "host")
             .where(F.col("n") >= TEMPLATE_SHARE * F.col("pages")).groupBy("host").agg(F.collect_list("key").alias("template")))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url and the main text of every page; null or empty html has an empty text.
 
-    Repeated pages stay repeated.  Pages without a host share the empty one.
+    Repeated pages stay repeated.  Pages without a host share the empty one.  Templates go to the pages
+    if they are few enough, so that no page is shuffled and a large host is spread like any other.
     """
-    rows = materialize(compressed(pages))
-    joined = rows.join(wrappers(rows), "host", "left").select("page_id", "url", "html", "template")
+    rows = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
+    templates = materialize(wrappers(rows.select("host", "html")))
+    joined = join_dimension(rows, templates, "host", "left").select("page_id", "url", "html", "template")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(zlib.decompress(page).decode(), frozenset(template or ())) for page, template
+            texts = [main_text(page, frozenset(template or ())) for page, template
                      in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])

@@ -220,3 +220,18 @@ def test_templates_reach_into_articles(spark):
     pages = [(i, "http://a.example/", f'<body><article><p>Story {i}</p><div class="box">Join our list</div></article></body>') for i in range(6)]
     found = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     assert {(row.page_id, row.text) for row in found} == {(i, f"Story {i}") for i in range(6)}
+
+
+def test_templates_go_from_articles_but_headings_over_own_texts_stay(spark):
+    page = "<body><article><p>Join our circle of readers today</p><h2>Summary</h2><p>Story {0} of its own</p><div><h3>Circle</h3><p>Write to us</p></div></article></body>"
+    pages = [(i, "http://a.net/x", page.format(f"number {i}")) for i in range(6)]
+    found = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {row.page_id: row.text for row in found} == {i: f"Summary\nStory number {i} of its own" for i in range(6)}
+
+
+def test_deeply_nested_pages(spark):
+    deep = "<div>" * 5000 + "inside" + "</div>" * 5000 + "<p>after</p>"
+    assert html_text.main_text(f"<body><p>before</p>{deep}</body>") == "before\ninside\nafter"
+    pages = [(i, "http://a.net/x", f"<body><p>{i}</p>{deep}</body>") for i in range(5)]
+    found = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {row.page_id: row.text for row in found} == {i: str(i) for i in range(5)}
