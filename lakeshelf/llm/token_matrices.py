@@ -89,19 +89,25 @@ def token_matrix(documents: DataFrame, tokenizer_json: str, window: int = WINDOW
     schema = (f"part int, block int, row int, ids binary, positions binary, segment_ends array<int>, "
               f"doc_ids array<{id_type}>, starts array<bigint>")
 
+    counted = np.arange(window, dtype="<u2")
+
     def packed(part: int, block: int, pieces: list[tuple], kind: pa.DataType) -> Iterator[pa.RecordBatch]:
         sequences = best_fit(np.array([len(ids) for _, _, ids in pieces]), window)
         for first in range(0, len(sequences), 512):
+            together = sequences[first:first + 512]
+            ids = np.full((len(together), window), pad_id, dtype="<u4")
+            positions = np.zeros((len(together), window), dtype="<u2")
             out: list[list] = [[] for _ in range(8)]
-            for row, sequence in enumerate(sequences[first:first + 512], first):
-                segments = [pieces[i] for i in sequence]
-                ids = np.concatenate([ids for _, _, ids in segments])
-                ends = np.cumsum([0, *(len(ids) for _, _, ids in segments)])
-                positions = np.zeros(window, dtype="<u2")
-                positions[:len(ids)] = np.arange(len(ids)) - np.repeat(ends[:-1], np.diff(ends))
-                for column, value in zip(out, (part, block, row, np.pad(ids, (0, window - len(ids)), constant_values=pad_id)
-                                               .astype("<u4").tobytes(), positions.tobytes(), ends,
-                                               [doc for doc, _, _ in segments], [start for _, start, _ in segments])):
+            for row, sequence in enumerate(together):
+                end, ends = 0, [0]
+                for piece in sequence:
+                    own = pieces[piece][2]
+                    ids[row, end:end + len(own)] = own
+                    positions[row, end:end + len(own)] = counted[:len(own)]
+                    end += len(own)
+                    ends.append(end)
+                for column, value in zip(out, (part, block, first + row, ids[row].tobytes(), positions[row].tobytes(), ends,
+                                               [pieces[piece][0] for piece in sequence], [pieces[piece][1] for piece in sequence])):
                     column.append(value)
             types = [pa.int32()] * 3 + [pa.binary()] * 2 + [pa.list_(pa.int32()), pa.list_(kind), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(out, types)], names=names)
