@@ -17,8 +17,16 @@ from lakeshelf.llm.toxicity import REJECTED_FROM, fit_from_labels, score_toxicit
 from lakeshelf.session import new_work_dir
 
 
+#: A column that tells documents apart: by id, and by text where an id is missing or repeated.
+KEY = "_document"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(KEY, F.concat_ws(":", F.lpad(F.col("doc_id").cast("string"), 20, "0"), F.hex(F.xxhash64("text"))))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject; each row is judged by its own text."""
     model = fit_from_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return score_toxicity(docs, model, "toxicity").where(F.col("toxicity") < REJECTED_FROM).select(docs.columns)
 
@@ -26,18 +34,20 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates.
 
-    Documents without an id belong to no group and stay; of rows that repeat an id, one stays.
+    A document without an id takes part like any other.  Rows that repeat an id are told apart by their
+    texts, and of equal rows one stays.
     """
-    groups = similar_documents(docs.where("doc_id is not null"))
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return (docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi")
-            .unionByName(docs.where("doc_id is null")).select(docs.columns))
+    rows = keyed(docs)
+    groups = similar_documents(rows.select(F.col(KEY).alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(KEY)).distinct()
+    return rows.dropDuplicates([KEY]).join(kept, KEY, "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which no benchmark item occurs."""
-    leaks = contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents in which no benchmark item occurs, with or without an id."""
+    rows = keyed(docs)
+    leaks = contaminated(rows.select(F.col(KEY).alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias(KEY)).distinct(), KEY, "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

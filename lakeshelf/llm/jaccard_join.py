@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf.llm.components import connected_components
-from lakeshelf.llm.ngrams import mix, ngram_sets
+from lakeshelf.llm.ngrams import mix, ngram_sets, text_slices
 from lakeshelf.session import materialize
 
 #: Chance that two linked sets share no route key.
@@ -34,6 +34,8 @@ MISSED = 1e-10
 #: Sets from this size on have keys of four n-grams, smaller ones keys of two.
 LONG = 64
 _MIX = 0xD6E8FEB86659FD93
+#: Numbers that are mixed together for the keys of one set, about; bounds memory for very long texts.
+MIXED = 1 << 19
 #: Sets in one prefix tree, about.
 TREE_SETS = 2000
 
@@ -52,12 +54,13 @@ def route_keys(ngrams: np.ndarray, threshold: tuple[int, int]) -> np.ndarray:
     for long, together, least in ((False, 2, math.ceil(1 / (1 - share))), (True, 4, LONG)):
         if len(ngrams) < together or (len(ngrams) < LONG * share if long else len(ngrams) >= LONG):
             continue
-        orders = mix(np.arange(key_count(share, least, together), dtype=np.uint64) + np.uint64(1000 * long)) | np.uint64(1)
-        mixed = ngrams[None, :] * orders[:, None]
-        mixed ^= mixed >> np.uint64(32)
-        mixed *= np.uint64(_MIX)
-        lowest = np.sort(np.partition(mixed, together - 1, axis=1)[:, :together], axis=1)
-        keys.append(mix((lowest * np.arange(3, 3 + 2 * together, 2, dtype=np.uint64)).sum(axis=1, dtype=np.uint64) + orders))
+        all_orders = mix(np.arange(key_count(share, least, together), dtype=np.uint64) + np.uint64(1000 * long)) | np.uint64(1)
+        for orders in np.array_split(all_orders, min(len(all_orders), 1 + len(all_orders) * len(ngrams) // MIXED)):
+            mixed = ngrams[None, :] * orders[:, None]
+            mixed ^= mixed >> np.uint64(32)
+            mixed *= np.uint64(_MIX)
+            lowest = np.sort(np.partition(mixed, together - 1, axis=1)[:, :together], axis=1)
+            keys.append(mix((lowest * np.arange(3, 3 + 2 * together, 2, dtype=np.uint64)).sum(axis=1, dtype=np.uint64) + orders))
     return np.concatenate(keys) if keys else np.empty(0, dtype=np.uint64)
 
 
@@ -165,7 +168,7 @@ def _sets(documents: DataFrame, width: int, threshold: tuple[int, int]) -> DataF
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, 1)):
             sets = ngram_sets(batch.column(1).to_pylist(), width)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
@@ -187,7 +190,7 @@ def _with_ngrams(documents: DataFrame, wanted: DataFrame, width: int) -> DataFra
     place = texts.columns.index("digest")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, 1)):
             sets = ngram_sets(batch.column(1).to_pylist(), width)
             # Repeated ids may have other texts; only the one that was asked for counts.
             right = [i for i, (s, digest) in enumerate(zip(sets, batch.column(place).to_pylist())) if _digest(s) == digest]
