@@ -18,10 +18,10 @@ _BASE = 0x9E3779B97F4A7C15
 _ODD = np.random.default_rng(7).integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def text_slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """A batch in slices of about ``CHUNK`` bytes of text, or of one longer text."""
+def text_slices(batch: pa.RecordBatch, column: int, size: int = CHUNK) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of about ``size`` bytes of text, or of one longer text."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    borders = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK)) + 1
+    borders = np.flatnonzero(np.diff(np.cumsum(sizes) // size)) + 1
     for start, stop in zip([0, *borders.tolist()], [*borders.tolist(), len(batch)]):
         yield batch.slice(start, stop - start)
 

@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeshelf.llm.ngrams import text_slices
 from lakeshelf.llm.pretokens import read_tokenizer, word_encoder
 from lakeshelf.session import materialize
 
@@ -32,6 +33,8 @@ UNIT = 64
 #: Pieces in a combination at most.
 DEPTH = 5
 END_ID = 1
+#: Bytes of text that a task tokenizes together, about; bounds the memory for their words.
+SLICE = 1 << 22
 
 
 def cut_documents(documents: DataFrame, tokenizer_json: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
@@ -47,7 +50,7 @@ def cut_documents(documents: DataFrame, tokenizer_json: str, window: int = WINDO
         part = TaskContext.get().partitionId()
         seen = np.zeros(window + 1, dtype=np.int64)
         end = np.array([end_id], dtype="<u4").tobytes()
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, 1, SLICE)):
             doc_rows, pieces = [], []
             for row, ids in enumerate(encoder.ids(batch.column(1).to_pylist())):
                 data = ids.tobytes() + end
