@@ -17,6 +17,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from lakeshelf.config import ACCOUNT, Entity, to_datetime
 from lakeshelf.functions.time import time_literal
@@ -37,23 +38,37 @@ REGULARISATION = 0.01
 SCORE = Feature("churn_score", "Probability that the account churns within 35 days", "risk", "double")
 
 
+def months_before_events(events: DataFrame, kind: DataType, entity: Entity = ACCOUNT) -> DataFrame:
+    """The distinct (id, first of a month, target_id) that lie a gap and up to a horizon before an event.
+
+    Each event belongs to a few months only, so stored rows find their events by an equi-join.
+    """
+    idc, tsc = entity.id_column, entity.time_column
+    at = F.col("event_time")
+    months = F.sequence(F.trunc(at - F.lit(GAP + HORIZON), "month"), F.trunc(at - F.lit(GAP), "month"), F.expr("interval 1 month"))
+    return (events.where(at.isNotNull() & F.col("target_id").isNotNull())
+            .select(idc, "event_time", "target_id", F.explode(months.cast(f"array<{kind.simpleString()}>")).alias(tsc))
+            .where((at >= F.col(tsc) + F.lit(GAP)) & (at < F.col(tsc) + F.lit(GAP + HORIZON)))
+            .select(idc, tsc, "target_id").distinct())
+
+
+def monthly_rows(rows: DataFrame, last: datetime, entity: Entity = ACCOUNT) -> DataFrame:
+    """The rows whose snapshot is the first of a month at midnight, up to ``last``."""
+    tsc = entity.time_column
+    kind = rows.schema[tsc].dataType
+    return rows.where((F.col(tsc) == F.trunc(tsc, "month").cast(kind)) & (F.col(tsc) <= time_literal(last, kind)))
+
+
 def label_months(rows: DataFrame, events: DataFrame, target_id: str, last: datetime, name: str = "churned",
                  entity: Entity = ACCOUNT) -> DataFrame:
     """Rows at monthly snapshots up to ``last``, with 1 if the entity has the target soon after, else 0.
 
-    An event belongs to the few first-of-month times that lie a gap and up to a horizon
-    before it, so labels are found by an equi-join, and repeated events give one label.
+    Repeated events give one label.
     """
-    idc, tsc = entity.id_column, entity.time_column
-    kind = rows.schema[tsc].dataType
-    at = F.col("event_time")
-    months = F.sequence(F.trunc(at - F.lit(GAP + HORIZON), "month"), F.trunc(at - F.lit(GAP), "month"), F.expr("interval 1 month")).cast(f"array<{kind.simpleString()}>")
-    labels = (events.where((F.col("target_id") == target_id) & at.isNotNull())
-              .select(idc, "event_time", F.explode(months).alias(tsc))
-              .where((at >= F.col(tsc) + F.lit(GAP)) & (at < F.col(tsc) + F.lit(GAP + HORIZON)))
-              .select(idc, tsc).distinct().withColumn(name, F.lit(1)))
-    monthly = rows.where((F.col(tsc) == F.trunc(tsc, "month").cast(kind)) & (F.col(tsc) <= time_literal(last, kind)))
-    return monthly.join(labels, [idc, tsc], "left").select(*rows.columns, F.coalesce(name, F.lit(0)).alias(name))
+    kind = rows.schema[entity.time_column].dataType
+    labels = (months_before_events(events.where(F.col("target_id") == target_id), kind, entity)
+              .select(*entity.key, F.lit(1).alias(name)))
+    return monthly_rows(rows, last, entity).join(labels, entity.key, "left").select(*rows.columns, F.coalesce(name, F.lit(0)).alias(name))
 
 
 def churn_training_rows(store_rows: DataFrame, events: DataFrame, catalog: DataFrame, last: datetime = LAST_TRAINING_SNAPSHOT) -> DataFrame:
@@ -101,13 +116,14 @@ def fit_model(training: DataFrame, inputs: Sequence[str] = INPUTS, label: str =
     ]).fit(rows)
 
 
-def score_rows(model: PipelineModel, rows: DataFrame, name: str = SCORE.template, entity: Entity = ACCOUNT) -> DataFrame:
-    """The key and score of each row."""
+def score_rows(model: PipelineModel, rows: DataFrame, name: str = SCORE.template, entity: Entity = ACCOUNT,
+               kept: Sequence[str] = ()) -> DataFrame:
+    """The key and score of each row, and the columns in ``kept``."""
     assembler, regression = model.stages[0], model.stages[-1]
     if regression.numClasses < 2:  # fitted on label 0 alone
-        return rows.select(*entity.key, F.lit(0.0).alias(name))
-    scored = model.transform(_inputs(rows.select(*entity.key, *assembler.getInputCols()), assembler.getInputCols()))
-    return scored.select(*entity.key, vector_to_array("_probability")[1].alias(name))
+        return rows.select(*entity.key, *kept, F.lit(0.0).alias(name))
+    scored = model.transform(_inputs(rows.select(*entity.key, *kept, *assembler.getInputCols()), assembler.getInputCols()))
+    return scored.select(*entity.key, *kept, vector_to_array("_probability")[1].alias(name))
 
 
 @dataclass(frozen=True)
