@@ -9,8 +9,9 @@ A state file holds the column list, the partition size, and for each partition t
 write that its current rows are from.  Merging new feature values rewrites only the months the
 incoming rows touch, into new folders, and then adds one state file that names them.
 Until that file exists readers see all old rows, so a write that stops at any point
-changes nothing.  Files written before a column was added read it as null, and dropped columns
-disappear at once.  Folders of earlier writes stay until the storage's retention removes them.
+changes nothing.  A merge that is given a run's name records it there, with a copy of the
+incoming rows under ``_incoming``, so that the run can be undone later.  Files written
+before a column was added read it as null, and dropped columns disappear at once.  Folders of earlier writes stay until the storage's retention removes them.
 
 One writer at a time.
 """
@@ -47,6 +48,10 @@ class DuplicateKeyError(ValueError):
     """Incoming rows repeat or leave empty a store key."""
 
 
+class UndoError(ValueError):
+    """A run that is not recorded, or that later writes without a record build on."""
+
+
 def check_keys(df: DataFrame, key: Sequence[str], what: str = "incoming rows", extra=()) -> list:
     """Raise before any write when key columns hold nulls or repeat.
 
@@ -113,15 +118,18 @@ class FeatureStore:
         state = self._state()
         return StructType.fromJson(state["schema"]) if state else None
 
-    def _switch(self, schema: StructType, written: dict[str, str], rewritten: Sequence[str] | None = None) -> None:
+    def _switch(self, schema: StructType, written: dict[str, str], rewritten: Sequence[str] | None = None,
+                record: dict[str, str] | None = None) -> None:
         """Make readers see the partitions just written; until this one small file exists they see the old ones.
 
         ``rewritten`` names the partitions whose earlier rows are replaced (by default all), also by no rows.
+        ``record`` says which run the version is from.
         """
         files, state = self._state_files(), self._state()
         number = int(files[-1].split(".")[0]) + 1 if files else 1
         kept = {} if rewritten is None or state is None else {p: w for p, w in state["writes"].items() if p not in rewritten}
-        text = json.dumps({"schema": schema.jsonValue(), "granularity": self.granularity, "writes": kept | written})
+        text = json.dumps({"schema": schema.jsonValue(), "granularity": self.granularity, "writes": kept | written,
+                           "record": record or {}})
         write_text(self.spark, f"{self.path}/{SCHEMA_DIR}/{number:08d}.json", text)
 
     def exists(self) -> bool:
@@ -181,7 +189,7 @@ class FeatureStore:
         parts = [name.partition("=")[2] for name in list_children(self.spark, self.data_path) if name.startswith(f"{PARTITION}=")]
         return {part: write for part in parts if path_exists(self.spark, f"{self.data_path}/{PARTITION}={part}/{WRITE}={write}")}
 
-    def create(self, df: DataFrame, materialized: bool = False) -> None:
+    def create(self, df: DataFrame, materialized: bool = False, record: dict[str, str] | None = None) -> None:
         """Create the store from ``df`` (its first load); an existing store is refused."""
         if self.exists():
             raise FileExistsError(f"feature store at {self.path} already exists")
@@ -190,9 +198,10 @@ class FeatureStore:
             df = materialize(df)
         check_keys(df, key, "initial rows")
         ordered = df.select(*key, *[c for c in df.columns if c not in key])
-        self._switch(_nullable(ordered.schema), self._write_months(ordered))
+        self._switch(_nullable(ordered.schema), self._write_months(ordered), record=record)
 
-    def merge(self, updates: DataFrame, materialized: bool = False, replaced: Sequence[datetime] = ()) -> None:
+    def merge(self, updates: DataFrame, materialized: bool = False, replaced: Sequence[datetime] = (),
+              run: str | None = None) -> None:
         """Merge feature values by key, adding new columns.
 
         Where a key is incoming, its columns take the incoming values, even
@@ -203,16 +212,30 @@ class FeatureStore:
 
         The updates are computed once (``materialized`` says they already are,
         for example when read from stored results); keys are checked and the
-        touched months listed in the same pass.
+        touched months listed in the same pass.  With the name of a ``run`` they are kept
+        beside the store, and :meth:`undo` can take the run back.
         """
         key = self.entity.key
-        if not materialized:
+        record = None
+        if run is not None:
+            record = {"run": run, "incoming": uuid.uuid4().hex[:12]}
+            updates.write.parquet(f"{self.path}/_incoming/{record['incoming']}")
+            updates = self.spark.read.parquet(f"{self.path}/_incoming/{record['incoming']}")
+        elif not materialized:
             updates = materialize(updates)
         (months,) = check_keys(updates, key, extra=[F.collect_set(self._month()).alias("months")])
         if not self.exists():
-            self.create(updates, materialized=True)
+            self.create(updates, materialized=True, record=record)
             return
-        stored_schema = self.schema()
+        months = sorted({*months, *(self._part_of(moment) for moment in replaced)})
+        stored = self._read_partitioned().where(F.col(PARTITION).isin(months)).drop(PARTITION)
+        rows, schema = self._merged(stored, self.schema(), updates, replaced)
+        self._switch(schema, self._write_months(rows), months, record)
+
+    def _merged(self, stored: DataFrame, stored_schema: StructType, updates: DataFrame,
+                replaced: Sequence[datetime] = ()) -> tuple[DataFrame, StructType]:
+        """Stored rows with the updates merged in, and their schema."""
+        key = self.entity.key
         stored_names = [f.name for f in stored_schema.fields]
         incoming = [c for c in updates.columns if c not in key]
         added = [f for f in updates.schema.fields if f.name not in stored_names]
@@ -222,8 +245,6 @@ class FeatureStore:
                                 f"store but {f.dataType.simpleString()} in the update")
         new_schema = StructType(stored_schema.fields + [StructField(f.name, f.dataType, True) for f in added])
 
-        months = sorted({*months, *(self._part_of(moment) for moment in replaced)})
-        stored = self._read_partitioned().where(F.col(PARTITION).isin(months)).drop(PARTITION)
         left = stored.withColumn("_stored", F.lit(True))
         right = updates.select(*key, *[F.col(c).alias(f"_new_{c}") for c in incoming]).withColumn("_in", F.lit(True))
         joined = left.join(right, key, "full_outer")
@@ -239,7 +260,45 @@ class FeatureStore:
                     F.col(f.name) if f.name in stored_names else F.lit(None)).cast(f.dataType).alias(f.name))
             else:
                 columns.append(F.col(f.name))
-        self._switch(new_schema, self._write_months(joined.select(*columns)), months)
+        return joined.select(*columns), new_schema
+
+    def runs(self) -> dict[int, dict[str, str]]:
+        """What each version records: ``run`` and ``incoming`` of a named merge, ``undone`` of an undo, or nothing."""
+        return {version: self._state(version).get("record", {}) for version in self.versions()}
+
+    def undo(self, run: str) -> None:
+        """Take back a named run; later runs keep what they stored.
+
+        The rows of the version before the run are merged anew with every later run that still
+        counts, for the partitions that changed since, and become one new version.  A run that is already undone
+        is left so.  A run without a record is refused, and so is one with other writes after it, since these
+        cannot be repeated; the store then stays as it is.
+        """
+        undone: set[int] = set()
+        made: dict[str, list[int]] = {}
+        records = self.runs()
+        for version, record in records.items():
+            if "run" in record:
+                made.setdefault(record["run"], []).append(version)
+            elif "undone" in record:
+                undone.update(v for v in made[record["undone"]])
+        if run not in made:
+            raise UndoError(f"no run {run!r} is recorded in the store at {self.path}")
+        if undone.issuperset(made[run]):
+            return
+        undone.update(made[run])
+        start = min(undone) - 1
+        later = {version: record for version, record in records.items() if version > start}
+        if start < 1 or not all(later.values()):
+            raise UndoError(f"run {run!r} cannot be undone: the store was created by it or written without a record since")
+        before, now = self.writes(start), self.writes(max(records))
+        changed = sorted(part for part in before.keys() | now.keys() if before.get(part) != now.get(part))
+        schema = StructType.fromJson(self._state(start)["schema"])
+        rows = self._read_partitioned(start).where(F.col(PARTITION).isin(changed)).drop(PARTITION)
+        for version, record in later.items():
+            if "run" in record and version not in undone:
+                rows, schema = self._merged(rows, schema, self.spark.read.parquet(f"{self.path}/_incoming/{record['incoming']}"))
+        self._switch(schema, self._write_months(rows), changed, {"undone": run})
 
     def drop_features(self, names: Sequence[str]) -> None:
         """Remove feature columns from every stored month."""

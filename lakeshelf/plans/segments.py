@@ -9,6 +9,7 @@ from typing import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,11 +44,15 @@ def fit_groups(rows: DataFrame, groups: int = GROUPS, inputs: Sequence[str] = IN
                                StandardScaler(inputCol="_inputs", outputCol="_scaled", withMean=False, withStd=True)]).fit(rows)
     # Equal rows are one point with their number as its weight.
     points = materialize(scaling.transform(rows.groupBy(*inputs).agg(F.count("*").cast("double").alias("_weight"))).select("_scaled", "_weight"))
-    different = points.limit(groups).count()
-    fits = [KMeans(k=different, featuresCol="_scaled", predictionCol="_group", weightCol="_weight", seed=seed, maxIter=200, tol=1e-6).fit(points)
-            for seed in range(STARTS)] if different > 1 else [
-            KMeans(k=2, featuresCol="_scaled", predictionCol="_group", weightCol="_weight", seed=0).fit(points)]
-    best = min(fits, key=lambda fit: (-len(fit.clusterCenters()), fit.summary.trainingCost))
+    different = points.limit(10 * groups).count()
+    if different == 1:  # two centres are the fewest that can be fitted, so a lone point gets a neighbour that no row is near
+        beside = F.udf(lambda point: Vectors.dense(point.toArray() + 1), VectorUDT())
+        points, different = materialize(points.union(points.select(beside("_scaled"), "_weight"))), 2
+    # Few points are drawn as they are; the parallel search for starts could find fewer than are needed.
+    start = "random" if different < 10 * groups else "k-means||"
+    fits = (KMeans(k=min(groups, different), featuresCol="_scaled", predictionCol="_group", weightCol="_weight", initMode=start, initSteps=5,
+                   seed=seed, maxIter=200, tol=1e-6).fit(points) for seed in range(STARTS if different > groups else 1))
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return PipelineModel([*scaling.stages, best])
 
 
