@@ -78,39 +78,27 @@ def _discounts(counts: np.ndarray) -> np.ndarray:
     return np.array([0, *(np.clip(k - (k + 1) * share * n[k + 1] / n[k], 0.1, k - 0.1) for k in (1, 2, 3))])
 
 
-def word_ratios(words: list[str], ordinary: np.ndarray, toxic: np.ndarray) -> dict[str, float]:
-    """Log ratio of the two models' probabilities for each word, from its continuation counts in each class."""
-    both = ordinary + toxic
-    if not ordinary.sum() or not toxic.sum():
-        return {}
-    shared = both / both.sum()
-    logs = []
-    for counts in (ordinary, toxic):
-        discount = _discounts(counts)[np.minimum(counts, 3)]
-        logs.append(np.log((counts - discount + discount.sum() * shared) / counts.sum()))
-        logs.append(np.log(discount.sum() / counts.sum()))
-    ordinary_log, ordinary_unknown, toxic_log, toxic_unknown = logs
-    ratios = toxic_log - ordinary_log - (toxic_unknown - ordinary_unknown)
-    return dict(zip(words, ratios.tolist()))
-
-
-def pair_ratios(pairs: pa.Table, contexts: pa.Table, word_ratio: np.ndarray) -> np.ndarray:
-    """Log ratio of the two models' probabilities for the second word of each pair, given the first.
-
-    What the discounts free in a class is shared out by the pair's counts over both
-    classes, and leans to one class as much as the second word alone does.
+def word_probabilities(ordinary: np.ndarray, toxic: np.ndarray) -> dict[str, np.ndarray]:
+    """Each class's probabilities of all words, and last of an unknown word, from how many words each was seen after."""
+    shared = np.append(ordinary + toxic, 1)
+    shared = shared / shared.sum()
+    found = {}
+    for name, counts in (("ordinary", ordinary), ("toxic", toxic)):
+        counts = np.append(counts, 0)
+        discount = _discounts(counts[:-1])[np.minimum(counts, 3)]
+        found[name] = (counts - discount + discount.sum() * shared) / counts.sum()
+    return found
+
+
+def pair_probabilities(counts: np.ndarray, before: np.ndarray, followers: np.ndarray, backed_off: np.ndarray) -> np.ndarray:
+    """A class's probability of the second word of each pair, given the first.
+
+    ``counts`` are the pairs' counts in the class, ``before`` those of all pairs with the same first word,
+    ``followers`` how many different pairs these are.  What is taken off their counts goes to
+    all words by ``backed_off``, the second word's probability whatever stands before it.
     """
-    place = pc.index_in(pairs["before"], value_set=contexts["before"].combine_chunks()).to_numpy()
-    of_context = {name: contexts[name].to_numpy()[place].astype(float) for name in contexts.column_names if name != "before"}
-    counts = {name: pairs[name].to_numpy().astype(float) for name in ("ordinary", "toxic")}
-    shared = (counts["ordinary"] + counts["toxic"]) / (of_context["ordinary"] + of_context["toxic"])
-    logs = {}
-    for name, lean in (("ordinary", -0.5), ("toxic", 0.5)):
-        total, freed = of_context[name], PAIR_DISCOUNT * of_context[f"{name}_words"]
-        backed_off = shared * np.exp(lean * word_ratio)
-        own = np.maximum(counts[name] - PAIR_DISCOUNT, 0) + freed * backed_off
-        logs[name] = np.log(np.where(total > 0, own / np.maximum(total, 1), backed_off))
-    return logs["toxic"] - logs["ordinary"]
+    own = np.maximum(counts - PAIR_DISCOUNT, 0) + PAIR_DISCOUNT * followers * backed_off
+    return np.where(before > 0, own / np.maximum(before, 1), backed_off)
 
 
 def _logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
@@ -141,8 +129,6 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     seen = [F.count_if(F.col(name) > 0) for name in ("ordinary", "toxic")]
     counts = (pairs.groupBy("word").agg(seen[0].alias("ordinary"), seen[1].alias("toxic"))
               .where("ordinary + toxic > 1").toArrow())
-    ratios = word_ratios(counts["word"].to_pylist(), *(counts[name].to_numpy().astype(np.int64)
-                                                       for name in ("ordinary", "toxic")))
     # Pairs seen once are too rare to tell the classes apart, as words are.
     repeated = pairs.where("before is not null and ordinary + toxic > 1").toArrow()
     contexts = (pairs.where("before is not null").groupBy("before").agg(
@@ -150,12 +136,21 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
         seen[0].alias("ordinary_words"), seen[1].alias("toxic_words")).where("ordinary + toxic > 1").toArrow())
     words = pc.unique(pa.chunked_array([*counts["word"].chunks, *repeated["word"].chunks, *repeated["before"].chunks], pa.string()))
     names = words.to_pylist()
-    by_word = np.array([*(ratios.get(word, 0.0) for word in names), 0.0])
     before, after = (pc.index_in(repeated[name], value_set=words).to_numpy().astype(np.int64) for name in ("before", "word"))
     keys = before * len(names) + after
     order = np.argsort(keys)
-    # Without texts of both classes no pair tells them apart.
-    by_pair = pair_ratios(repeated, contexts, by_word[after]) if ratios else np.zeros(len(keys))
+    by_word, by_pair = np.zeros(len(names) + 1), np.zeros(len(keys))
+    seen_after = [counts[name].to_numpy().astype(np.int64) for name in ("ordinary", "toxic")]
+    # Without texts of both classes no word tells them apart.
+    if all(n.sum() for n in seen_after):
+        place = pc.fill_null(pc.index_in(words, value_set=counts["word"].combine_chunks()), len(counts)).to_numpy()
+        place = np.append(place, len(counts))
+        context = pc.index_in(repeated["before"], value_set=contexts["before"].combine_chunks()).to_numpy()
+        for sign, (name, alone) in zip((-1, 1), word_probabilities(*seen_after).items()):
+            by_word += sign * np.log(alone[place] / alone[-1])
+            by_pair += sign * np.log(pair_probabilities(
+                repeated[name].to_numpy(), contexts[name].to_numpy()[context],
+                contexts[f"{name}_words"].to_numpy()[context], alone[place[after]]))
     model = ToxicityModel({word: i for i, word in enumerate(names)}, by_word, keys[order], by_pair[order].astype(np.float32), ())
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -173,3 +173,25 @@ def test_toxic_expressions_of_ordinary_words(spark):
     train = [(i, text(i % 2), i % 2) for i in range(1500)]
     model = toxicity.fit_toxicity(spark.createDataFrame(train, "doc_id long, text string, toxic int"))
     assert sum((model.score(text(i % 2)) >= 0.5) == i % 2 for i in range(200)) > 190
+
+
+def test_probabilities_of_words_add_up_to_one():
+    choose = np.random.default_rng(5)
+    pairs = {name: choose.poisson(rate, (30, 30)) for name, rate in (("ordinary", 2.0), ("toxic", 0.2))}
+    pairs["toxic"][3] = 0
+    alone = toxicity.word_probabilities(*((counts > 0).sum(axis=0) for counts in pairs.values()))
+    for name, counts in pairs.items():
+        assert abs(alone[name].sum() - 1) < 1e-9
+        for of_first in counts:
+            given = toxicity.pair_probabilities(np.append(of_first, 0), of_first.sum(), (of_first > 0).sum(), alone[name])
+            assert abs(given.sum() - 1) < 1e-9
+
+
+def test_urls_of_many_words_that_occur_together(spark):
+    """Sixteen words that always come together have 65,535 subsets; any one of them is enough to tell a URL."""
+    path = "/".join(f"word{i}" for i in range(16))
+    urls = [f"http://a.net/{path}"] * 50 + [f"http://b.org/fr/page{i}" for i in range(50)]
+    urls += [f"http://c.dev/{path}", "http://c.dev/word3", "http://c.dev/fr", "http://c.dev/other", None]
+    judged = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"))
+    verdicts = {row.page_id: row.verdict for row in judged.collect()}
+    assert [verdicts[i] for i in (0, 50, 100, 101, 102, 103, 104)] == ["block", "allow", "block", "block", "allow", "allow", "allow"]
