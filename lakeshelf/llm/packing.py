@@ -34,7 +34,7 @@ UNIT = 64
 DEPTH = 5
 END_ID = 1
 #: Bytes of text that a task tokenizes together, about; bounds the memory for their words.
-SLICE = 1 << 22
+SLICE = 1 << 20
 
 
 def cut_documents(documents: DataFrame, tokenizer_json: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
