@@ -8,9 +8,10 @@ n-grams that remain cannot bring the overlap up to the threshold.
 The trees are spread over tasks.  Every set has a few dozen route keys, each made of its
 smallest n-grams under one more order; two sets over the threshold share a key but for a
 chance of ``MISSED``, about that of two n-grams sharing a hash.  Sets that share keys form
-clusters.  A cluster is joined in one tree or, when it is large, in several, and what these
-leave apart is then compared with the whole cluster, block by block.  Equal sets are joined
-once, whatever their number.
+clusters.  Chance likeness chains short texts into clusters that grow with the corpus, so large
+ones are divided again by keys of more n-grams, which only close sets share.  A cluster is joined
+in one tree or, when it is still large, in several, and what these leave apart is then compared
+with the whole cluster, block by block.  Equal sets are joined once, whatever their number.
 """
 
 from __future__ import annotations
@@ -31,8 +32,13 @@ from lakeshelf.session import materialize
 
 #: Chance that two linked sets share no route key.
 MISSED = 1e-10
-#: Sets from this size on have keys of four n-grams, smaller ones keys of two.
-LONG = 64
+#: Keys by the size of a set: from which size on, and of how many n-grams.
+KEYS = ((0, 2), (64, 4))
+#: Sizes from which on the keys that divide large clusters have another number of n-grams,
+#: at most ``FINE_NGRAMS`` and no more than ``FINE_KEYS`` keys allow.
+FINE_SIZES = (0, 12, 16, 32, 64)
+FINE_NGRAMS = 12
+FINE_KEYS = 200
 _MIX = 0xD6E8FEB86659FD93
 #: Numbers that are mixed together for the keys of one set, about; bounds memory for very long texts.
 MIXED = 1 << 19
@@ -47,14 +53,35 @@ def key_count(share: float, size: int, ngrams: int) -> int:
     return math.ceil(math.log(MISSED) / math.log(1 - one)) if one < 1 else 1
 
 
-def route_keys(ngrams: np.ndarray, threshold: tuple[int, int]) -> np.ndarray:
-    """Keys of which a set shares at least one with every set that it links with."""
+def fine_keys(threshold: tuple[int, int]) -> tuple[tuple[int, int], ...]:
+    """Like ``KEYS``, with as many n-grams in a key as ``FINE_KEYS`` keys for a set allow."""
+    share = threshold[0] / threshold[1]
+
+    def most(size: int) -> int:
+        common = math.ceil(share * size - 1e-9)
+        return max((n for n in range(2, min(common, FINE_NGRAMS) + 1) if key_count(share, size, n) <= FINE_KEYS), default=1)
+
+    return tuple((size, most(max(size, least_size(share)))) for size in FINE_SIZES)
+
+
+def least_size(share: float) -> int:
+    """Size of the smallest union of two different sets that link."""
+    return math.ceil(1 / (1 - share) - 1e-9)
+
+
+def route_keys(ngrams: np.ndarray, threshold: tuple[int, int], kinds: tuple[tuple[int, int], ...] = KEYS) -> np.ndarray:
+    """Keys of which a set shares at least one with every set that it links with.
+
+    The larger set of a pair decides on the kind of their keys; sets that may be the smaller one have them too.
+    """
     share = threshold[0] / threshold[1]
     keys = []
-    for long, together, least in ((False, 2, math.ceil(1 / (1 - share))), (True, 4, LONG)):
-        if len(ngrams) < together or (len(ngrams) < LONG * share if long else len(ngrams) >= LONG):
+    for kind, (size, together) in enumerate(kinds):
+        below = kinds[kind + 1][0] if kind + 1 < len(kinds) else math.inf
+        if len(ngrams) < together or len(ngrams) < size * share - 1e-9 or len(ngrams) >= below:
             continue
-        all_orders = mix(np.arange(key_count(share, least, together), dtype=np.uint64) + np.uint64(1000 * long)) | np.uint64(1)
+        count = key_count(share, max(size, least_size(share)), together)
+        all_orders = mix(np.arange(count, dtype=np.uint64) + np.uint64(1000 * kind)) | np.uint64(1)
         for orders in np.array_split(all_orders, min(len(all_orders), 1 + len(all_orders) * len(ngrams) // MIXED)):
             mixed = ngrams[None, :] * orders[:, None]
             mixed ^= mixed >> np.uint64(32)
@@ -180,6 +207,29 @@ def _sets(documents: DataFrame, width: int, threshold: tuple[int, int]) -> DataF
     return rows.mapInArrow(describe, f"doc_id {kind}, n_ngrams bigint, digest binary, keys array<bigint>")
 
 
+def _fine_keys(members: DataFrame, threshold: tuple[int, int]) -> DataFrame:
+    """digest and the keys that divide large clusters."""
+    kinds = fine_keys(threshold)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in text_slices(whole, 1)):
+            keys = [route_keys(np.frombuffer(ngrams, dtype=np.uint64), threshold, kinds).view(np.int64)
+                    for ngrams in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], names=["digest", "keys"])
+
+    return members.select("digest", "ngrams").mapInArrow(describe, "digest binary, keys array<bigint>")
+
+
+def _clusters(sets: DataFrame) -> DataFrame:
+    """digest, cluster (its smallest digest) and its number of ``members``, for sets that share keys with others."""
+    routes = sets.select("digest", F.explode("keys").alias("key"))
+    leaders = materialize(routes.groupBy("key").agg(F.min("digest").alias("leader"), F.max("digest").alias("other"))
+                          .where("leader != other").select("key", "leader"))
+    near = routes.join(leaders, "key").where("digest != leader").select(F.col("digest").alias("a"), F.col("leader").alias("b"))
+    clusters = connected_components(near).toDF("digest", "cluster")
+    return clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("members")), "cluster")
+
+
 def _digest(ngrams: np.ndarray) -> bytes | None:
     return hashlib.blake2b(ngrams.tobytes(), digest_size=16).digest() if len(ngrams) else None
 
@@ -226,17 +276,17 @@ def similar_documents(documents: DataFrame, width: int = 5, threshold: tuple[int
     Documents with fewer words than an n-gram link with equal ones.
     """
     sets = materialize(_sets(documents, width, threshold))
-    routes = sets.select("digest", F.explode("keys").alias("key"))
-    leaders = materialize(routes.groupBy("key").agg(F.min("digest").alias("leader"), F.max("digest").alias("other"))
-                          .where("leader != other").select("key", "leader"))
-    near = routes.join(leaders, "key").where("digest != leader").select(F.col("digest").alias("a"), F.col("leader").alias("b"))
-    clusters = connected_components(near)
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / TREE_SETS).alias("trees"))
     first_documents = sets.where("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    wanted = (first_documents.join(clusters.withColumnRenamed("node", "digest"), "digest").join(sizes, "component")
-              .select("doc_id", "digest", F.col("component").alias("cluster"), "trees"))
-    members = materialize(_with_ngrams(documents, wanted, width).withColumn("tree", F.pmod(F.xxhash64("digest"), "trees")))
+    clusters = _clusters(sets)
+    wanted = first_documents.join(clusters, "digest").select("doc_id", "digest", "cluster", "members")
+    members = materialize(_with_ngrams(documents, wanted, width))
+    large = members.where(F.col("members") > TREE_SETS).drop("cluster", "members")
+    divided = large.join(_clusters(materialize(_fine_keys(large, threshold))), "digest")
+    members = materialize(
+        members.where(F.col("members") <= TREE_SETS).unionByName(divided)
+        .withColumn("trees", F.ceil(F.col("members") / TREE_SETS))
+        .withColumn("tree", F.pmod(F.xxhash64("digest"), "trees")).drop("members"))
 
     # The set that names a cluster goes into each of its trees and so connects them.
     everywhere = F.when(F.col("digest") == F.col("cluster"), F.sequence(F.lit(0), F.col("trees") - 1)).otherwise(F.array("tree"))

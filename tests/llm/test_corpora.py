@@ -63,6 +63,19 @@ def test_similar_documents_equal_all_pairs(spark, monkeypatch):
     assert jaccard_join.similar_documents(frame.limit(0)).count() == 0
 
 
+def test_loosely_alike_texts_are_not_compared_in_large_clusters(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TREE_SETS", 20)
+    compared = []
+    links = jaccard_join._tree_links
+    monkeypatch.setattr(jaccard_join, "_tree_links", lambda members, *more: compared.append(members.count()) or links(members, *more))
+    shared = " ".join(f"common{i}" for i in range(20))
+    texts = [shared + " " + " ".join(f"own{n}x{i}" for i in range(20)) for n in range(100)]
+    documents = spark.createDataFrame([*enumerate(texts), (100, texts[7] + " end")], "doc_id long, text string")
+    found = {row.doc_id: row.component_id for row in jaccard_join.similar_documents(documents).collect()}
+    assert found == {n: n for n in range(100)} | {100: 7}
+    assert sum(compared) < 20
+
+
 def test_ngrams_do_not_cross_texts():
     texts = ["a b c d", "", "x", "A  b\tc", "b c d e f b c d e"] * 3
     sets = ngram_sets(texts, 3)
