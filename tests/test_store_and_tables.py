@@ -4,10 +4,12 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lakeshelf.config import Entity, Settings
 from lakeshelf.operators.store import DuplicateKeyError, FeatureStore
 from lakeshelf.sinks import files as sinks
+from lakeshelf.sinks.files import write_csv
 from lakeshelf.sources.files import DeltaUnavailableError, read_csv, read_delta, read_json, read_parquet
 from lakeshelf.sources.tables import CatalogTables, ConstraintError, SchemaMismatchError, TableSchema, read_table
 
@@ -165,3 +167,9 @@ def test_partitioned_table_append_upsert_and_rediscovery(spark, work_dir):
     assert sorted(map(tuple, read_table(spark, settings, "db.pt").collect())) == expected
     spark.sql(f"DROP TABLE IF EXISTS {settings.table_name('db.pt')}")
     assert sorted(map(tuple, read_table(spark, settings, "db.pt").collect())) == expected
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, work_dir):
+    write_csv(spark.range(0, 600_000, 1, 1), work_dir, "errorifexists")
+    read = read_csv(spark, work_dir, StructType([StructField("id", LongType())]))
+    assert len(read.inputFiles()) == 3 and read.distinct().count() == 600_000
