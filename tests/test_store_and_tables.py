@@ -11,6 +11,7 @@ from lakeshelf.operators.store import DuplicateKeyError, FeatureStore
 from lakeshelf.sinks import files as sinks
 from lakeshelf.sinks.files import write_csv
 from lakeshelf.sources.files import DeltaUnavailableError, read_csv, read_delta, read_json, read_parquet
+from lakeshelf.sources.ingest import ingest_csv_files
 from lakeshelf.sources.tables import CatalogTables, ConstraintError, SchemaMismatchError, TableSchema, read_table
 
 ENTITY = Entity("customer", "id")
@@ -173,3 +174,13 @@ def test_csv_files_stay_small_enough_for_one_task(spark, work_dir):
     write_csv(spark.range(0, 600_000, 1, 1), work_dir, "errorifexists")
     read = read_csv(spark, work_dir, StructType([StructField("id", LongType())]))
     assert len(read.inputFiles()) == 3 and read.distinct().count() == 600_000
+
+
+def test_ingestion_writes_few_files_for_a_date(spark, work_dir):
+    rows = spark.range(0, 4000, 1, 8).selectExpr(
+        "id as txn_id", "timestamp_ntz'2021-05-01 10:00:00' + make_dt_interval(cast(id % 10 as int)) as txn_time")
+    write_csv(rows, f"{work_dir}/landing", "errorifexists")
+    ingest_csv_files(spark, f"{work_dir}/landing", rows.schema, f"{work_dir}/table", f"{work_dir}/checkpoint")
+    clean = spark.read.parquet(f"{work_dir}/table").where("txn_date is not null")
+    assert clean.count() == 4000
+    assert clean.select("_metadata.file_path").distinct().count() == 10
