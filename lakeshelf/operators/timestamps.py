@@ -20,7 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshelf.config import Entity, parse_duration, time_windows, to_datetime
+from lakeshelf.functions.joins import join_dimension
 from lakeshelf.functions.time import shift, time_literal, widest
+from lakeshelf.session import materialize
+
+#: Pairs of a snapshot and a row that one task forms, about.
+TASK_PAIRS = 4_000_000
 
 
 def _snapshot_time(snapshot, shift_by: str | timedelta) -> datetime:
@@ -83,8 +88,9 @@ def with_target_timestamps(df: DataFrame, snapshots: DataFrame, entity: Entity,
     The join is an equi-join on ``(id, calendar day)``: each snapshot is spread
     over the days its window touches, and each source row carries its own day.
     Hot ids are thereby split across many join keys, and the exact time bounds
-    are applied as a residual filter.  Snapshots should be distinct, otherwise
-    rows repeat.
+    are applied as a residual filter.  Pairs are counted first, so that tasks form
+    about as many each, however many a single day of one id has.  Snapshots should
+    be distinct, otherwise rows repeat.
     """
     span = parse_duration(max_window) if isinstance(max_window, str) else max_window
     idc, tsc = entity.id_column, entity.time_column
@@ -95,12 +101,40 @@ def with_target_timestamps(df: DataFrame, snapshots: DataFrame, entity: Entity,
         .withColumn("_day", F.explode(F.sequence(F.to_date(F.col(tsc) - F.lit(span)), F.to_date(F.col(tsc)))))
     )
     rows = df.where(F.col(idc).isNotNull() & t.isNotNull()).withColumn("_day", F.to_date(t))
-    joined = rows.join(snaps, [idc, "_day"], "inner")
+    rows, snaps, keys = _spread_pairs(rows, snaps, [idc, "_day"])
+    joined = rows.join(snaps, keys, "inner")
     ts = F.col(tsc)
     kept = joined.where((t >= ts - F.lit(span)) & (t < ts))
     return kept.select(*[c for c in df.columns if c != tsc], tsc)
 
 
+def _spread_pairs(rows: DataFrame, snaps: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join on ``keys``, dealt out by the number of pairs, and the keys to join them on.
+
+    The rows of a key with too many pairs for one task are divided into parts, and its snapshots go to each part.
+    """
+    pairs = (rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+             .join(snaps.groupBy(*keys).agg(F.count("*").alias("_snaps")), keys)
+             .select(*keys, (F.col("_rows") * F.col("_snaps")).alias("_pairs")))
+    pairs = materialize(pairs)
+    total = pairs.agg(F.sum("_pairs")).first()[0] or 0
+    if total <= TASK_PAIRS:
+        return rows, snaps, keys
+    busy = pairs.where(F.col("_pairs") > TASK_PAIRS).select(
+        *[F.col(key).alias(f"_busy_{key}") for key in keys], F.ceil(F.col("_pairs") / TASK_PAIRS).alias("_parts"))
+    tasks = max(-(-total // TASK_PAIRS), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    hashed = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    parts = F.coalesce("_parts", F.lit(1))
+
+    def dealt(side: DataFrame, part) -> DataFrame:
+        same = [F.col(key) == F.col(f"_busy_{key}") for key in keys]
+        return (join_dimension(side, busy, same[0] & same[1], "left").withColumn("_part", part)
+                .drop("_parts", *[f"_busy_{key}" for key in keys]).repartition(tasks, *keys, "_part"))
+
+    return (dealt(rows, F.pmod(F.xxhash64(*hashed), parts)), dealt(snaps, F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))),
+            [*keys, "_part"])
+
+
 def expand_to_snapshots(df: DataFrame, entity: Entity, time_column: str, snapshots: Sequence,
                         windows=("14d", "30d", "90d")) -> DataFrame:
     """Copy each row to every listed snapshot whose widest window holds it.

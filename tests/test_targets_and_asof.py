@@ -4,7 +4,11 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from lakeshelf.config import Entity
+from lakeshelf.operators import timestamps
 from lakeshelf.operators.fill import fillna_with
 from lakeshelf.operators.store_reads import asof_rows, latest_rows
 from lakeshelf.operators.timestamps import (
@@ -53,7 +57,9 @@ def test_target_features_follow_their_own_snapshots(spark):
     ]
 
 
-def test_range_join_matches_brute_force(spark):
+@pytest.mark.parametrize("task_pairs", [timestamps.TASK_PAIRS, 3])  # as planned by Spark, and dealt out by pairs
+def test_range_join_matches_brute_force(spark, monkeypatch, task_pairs):
+    monkeypatch.setattr(timestamps, "TASK_PAIRS", task_pairs)
     rng = random.Random(7)
     start = d(2021, 1, 1)
     tx = [(f"k{rng.randint(0, 4)}", start + timedelta(minutes=rng.randint(0, 400 * 1440)), Decimal(rng.randint(1, 9)))
@@ -68,6 +74,16 @@ def test_range_join_matches_brute_force(spark):
     assert sorted(map(tuple, got.collect())) == expected
 
 
+def test_pairs_of_one_busy_day_are_formed_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(timestamps, "TASK_PAIRS", 500)
+    tx = [("k", d(2021, 5, 1) + timedelta(seconds=i), Decimal(i)) for i in range(200)]
+    snaps = [("k", d(2021, 5, 2) + timedelta(seconds=i)) for i in range(50)]
+    paired = with_target_timestamps(spark.createDataFrame(tx, TX_SCHEMA),
+                                    spark.createDataFrame(snaps, "id string, timestamp timestamp_ntz"), ENTITY, "txn_time", "30d")
+    counts = [row[1] for row in paired.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(counts) == 200 * 50 and max(counts) < 5000
+
+
 def test_expand_to_snapshots_matches_brute_force(spark):
     rng = random.Random(3)
     tx = [(f"k{rng.randint(0, 3)}", d(2021, 11, 1) + timedelta(minutes=rng.randint(0, 70 * 1440)), Decimal(1))
