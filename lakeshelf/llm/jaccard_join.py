@@ -225,11 +225,21 @@ def _clusters(sets: DataFrame) -> DataFrame:
     routes = sets.select("digest", F.explode("keys").alias("key"))
     leaders = materialize(routes.groupBy("key").agg(F.min("digest").alias("leader"), F.max("digest").alias("other"))
                           .where("leader != other").select("key", "leader"))
-    near = routes.join(leaders, "key").where("digest != leader").select(F.col("digest").alias("a"), F.col("leader").alias("b"))
-    clusters = connected_components(near).toDF("digest", "cluster")
+    clusters = connected_components(_leader_links(routes.join(leaders, "key"))).toDF("digest", "cluster")
     return clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("members")), "cluster")
 
 
+def _leader_links(led: DataFrame) -> DataFrame:
+    """Links (a, b) that connect every set with the leaders of all its keys.
+
+    A set links with its smallest leader only, and so do its other leaders.  Close sets have most leaders in
+    common, so a large group has about one link for each set rather than one for each of its keys.
+    """
+    leaders = led.where("digest != leader").groupBy("digest").agg(F.array_sort(F.collect_set("leader")).alias("leaders"))
+    others = F.concat(F.array("digest"), F.slice("leaders", 2, F.size("leaders")))
+    return leaders.select(F.explode(others).alias("a"), F.col("leaders")[0].alias("b")).distinct()
+
+
 def _digest(ngrams: np.ndarray) -> bytes | None:
     return hashlib.blake2b(ngrams.tobytes(), digest_size=16).digest() if len(ngrams) else None
 

@@ -76,6 +76,17 @@ def test_loosely_alike_texts_are_not_compared_in_large_clusters(spark, monkeypat
     assert sum(compared) < 20
 
 
+def test_a_group_of_close_texts_makes_about_one_link_for_each(spark, monkeypatch):
+    counted = []
+    connect = jaccard_join.connected_components
+    monkeypatch.setattr(jaccard_join, "connected_components", lambda links: counted.append(links.count()) or connect(links))
+    words = [f"w{i}" for i in range(150)]
+    texts = [" ".join([*words[:n], f"new{n}", *words[n + 1:]]) for n in range(100)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {row.component_id for row in jaccard_join.similar_documents(documents).collect()} == {0}
+    assert len(texts) <= counted[0] + 1 and max(counted) <= 2 * len(texts)
+
+
 def test_ngrams_do_not_cross_texts():
     texts = ["a b c d", "", "x", "A  b\tc", "b c d e f b c d e"] * 3
     sets = ngram_sets(texts, 3)
