@@ -5,8 +5,9 @@ word a probability.  Words that the corpus holds often enough have symbols of th
 vocabulary grows with the corpus; rarer words share a symbol by their ending, and a word's share
 of its symbol follows from its count.  The network decides by halves, along a Huffman tree of the
 symbols, so a word costs a few decisions however many symbols there are.  Each task trains a copy
-on all its texts, and the copies are averaged, so all of the corpus takes part.  A text's score is
-the mean log-probability of its words.
+on all its texts, and the copies are averaged, so all of the corpus takes part.  There are as many
+copies as the corpus has words for, so what they weigh together grows no faster than the texts.
+A text's score is the mean log-probability of its words.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ BATCH = 1024
 RATE = 0.15
 #: Rows of the network that are averaged together, and different words that a task counts before it passes them on.
 BLOCK_ROWS, HELD_WORDS = 4096, 300_000
+#: Words that each copy of the network learns from, for each symbol, and copies that are added together in one task, both on average.
+WORDS_PER_SYMBOL, ADDED_COPIES = 100, 16
 
 
 @dataclass(frozen=True)
@@ -234,10 +237,11 @@ def fit_network(documents: DataFrame, counts: WordCounts) -> Network:
         rows = np.flatnonzero(uses)
         return blocks(rows + table["block"][0].as_py() * BLOCK_ROWS, uses[rows], sums[rows] / uses[rows, None])
 
-    trained = documents.select("text").mapInArrow(learn, schema)
-    # Networks are added in two steps, so that no task holds a block from every other task.
-    some = trained.groupBy("block", F.pmod(F.xxhash64("weights"), F.lit(32))).applyInArrow(add, schema)
     network = Network(counts)
+    copies = max(1, (sum(counts.frequent.values()) + sum(counts.endings)) // (WORDS_PER_SYMBOL * network.symbols))
+    trained = documents.select("text").coalesce(copies).mapInArrow(learn, schema)
+    # Networks are added in two steps, so that no task holds a block from every other task.
+    some = trained.groupBy("block", F.pmod(F.xxhash64("weights"), F.lit(-(-copies // ADDED_COPIES)))).applyInArrow(add, schema)
     for block in some.groupBy("block").applyInArrow(add, schema).toArrow().to_batches():
         for number, place, weights in zip(*(block[name] for name in ("block", "place", "weights"))):
             network.rows[place.values.to_numpy() + number.as_py() * BLOCK_ROWS] = weights.values.to_numpy().reshape(-1, WIDTH)

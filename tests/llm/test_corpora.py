@@ -176,6 +176,15 @@ def test_rare_words_have_probabilities_of_their_own(spark):
     assert abs(sum(chances) - 1) < 1e-5
 
 
+def test_network_has_no_more_copies_than_words_for_them(spark):
+    # Made-up texts, too few for a second copy: it must not matter in how many parts they come.
+    text = "concat_ws(' ', transform(sequence(1, 100), i -> concat('w', (id * 7 + i * i) % 97))) AS text"
+    whole, parts = (spark.range(0, 60, 1, n).selectExpr("id AS doc_id", text) for n in (1, 12))
+    counts = pseudo_likelihood.frequent_words(whole)
+    one, other = (pseudo_likelihood.fit_network(frame, counts).rows for frame in (whole, parts))
+    assert np.allclose(one, other, atol=1e-6)
+
+
 def test_toxicity_keeps_to_the_classes_shares(spark):
     # Made-up texts that say nothing about their label, one in ten of which is toxic.
     choose = random.Random(4)
