@@ -11,7 +11,8 @@ from lakeshelf.operators.store import DuplicateKeyError, FeatureStore
 from lakeshelf.sinks import files as sinks
 from lakeshelf.sinks.files import write_csv
 from lakeshelf.sources.files import DeltaUnavailableError, read_csv, read_delta, read_json, read_parquet
-from lakeshelf.sources.ingest import ingest_csv_files
+from lakeshelf.sources import ingest
+from lakeshelf.sources.ingest import ingest_csv_files, read_ingested
 from lakeshelf.sources.tables import CatalogTables, ConstraintError, SchemaMismatchError, TableSchema, read_table
 
 ENTITY = Entity("customer", "id")
@@ -184,3 +185,27 @@ def test_ingestion_writes_few_files_for_a_date(spark, work_dir):
     clean = spark.read.parquet(f"{work_dir}/table").where("txn_date is not null")
     assert clean.count() == 4000
     assert clean.select("_metadata.file_path").distinct().count() == 10
+
+
+def test_small_batches_are_ingested_together(spark, work_dir, monkeypatch):
+    rows = spark.range(0, 60, 1, 6).selectExpr("id as txn_id", "timestamp_ntz'2021-05-01 10:00:00' as txn_time")
+    landing, places = f"{work_dir}/landing [new] 1", (f"{work_dir}/table", f"{work_dir}/checkpoint")
+    write_csv(rows, landing, "errorifexists")
+    pattern = f"{work_dir}/landing*"
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ingest, "_load_taken", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ingest_csv_files(spark, pattern, rows.schema, *places, max_files_per_trigger=1)
+    for _ in range(2):
+        ingest_csv_files(spark, pattern, rows.schema, *places, max_files_per_trigger=1)
+        table = read_ingested(spark, places[0], rows.schema)
+        assert sorted(row.txn_id for row in table.collect()) == list(range(60))
+        assert len(table.inputFiles()) == 1
+    # A made-up file with one malformed line lands later.
+    late = spark.createDataFrame([("txn_id,txn_time",), ("60,2021-05-01T10:00:00.000000",), ("sixty-one,2021-05-01T10:00:00.000000",)], "line string")
+    late.coalesce(1).write.text(f"{work_dir}/landing2")
+    ingest_csv_files(spark, pattern, rows.schema, *places)
+    assert sorted(row.txn_id for row in read_ingested(spark, places[0], rows.schema).collect()) == list(range(61))
+    (bad,) = spark.read.parquet(f"{places[0]}_quarantine").collect()
+    assert bad.line.startswith("sixty-one") and "landing2" in bad.file
+    assert spark.read.parquet(f"{places[0]}/_ingested").count() == 7
